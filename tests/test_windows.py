@@ -31,10 +31,10 @@ def test_one_view_lies_in_twelve_windows(spark):
 
 def test_panes_equal_brute_force(spark):
     rng = random.Random(7)
-    for size, slide, direct in [(3600, 300, 1), (600, 5, 1), (3600, 300, 100), (60, 25, 1), (20, 20, 1)]:
+    for size, slide, direct in [(3600, 300, "panes"), (600, 5, "segments"), (3600, 300, "segments"), (60, 25, "panes"), (60, 25, "segments"), (20, 20, "auto"), (600, 5, "auto")]:
         events = [(rng.randrange(-5000, 20000), rng.randrange(4)) for _ in range(400)]
         df = spark.createDataFrame([(_ts(t), k) for t, k in events], "ts timestamp, k int")
-        got = sliding_window_counts(df, "ts", ["k"], size, slide, "n", fanout_direct=direct).collect()
+        got = sliding_window_counts(df, "ts", ["k"], size, slide, "n", method=direct).collect()
         got_map = {(int(r.window_start.replace(tzinfo=timezone.utc).timestamp()), r.k): r.n for r in got}
         assert got_map == brute_windows(events, size, slide), (size, slide, direct)
 
@@ -62,3 +62,20 @@ def test_rank_nulls_first_for_all_keys(spark):
     df = spark.createDataFrame([(_ts(0), None, 2), (_ts(0), "b", 2), (_ts(0), "a", 5)], "window_end timestamp, p string, c bigint")
     got = [(r.rank, r.p) for r in rank_per_window(df, "p", "c").orderBy("rank").collect()]
     assert got == [(1, "a"), (2, None), (3, "b")]
+
+
+def test_bitmap_methods_agree(spark):
+    from tidemark.operators.distinct import slot_bitmap_count
+
+    rows = [(_ts(0), _ts(3600), u) for u in [1, 9, 17, 123456, 7, 7, None]]
+    df = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, user_id bigint")
+    a = slot_bitmap_count(df, "user_id", bits=3).first().uv
+    b = slot_bitmap_count(df, "user_id", bits=3, method="bitmap").first().uv
+    assert a == b
+    slots = set()
+    for u in [1, 9, 17, 123456, 7]:
+        h = 0
+        for ch in str(u):
+            h = (h * 61 + ord(ch)) % 8
+        slots.add(h)
+    assert a == len(slots)

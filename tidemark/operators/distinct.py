@@ -3,10 +3,12 @@
 * Exact: distinct ``(window, user)`` pairs are counted, which Spark computes as a
   two-level aggregation with map-side de-duplication.
 * Bitmap: users are hashed to slots of a ``2**bits`` bitmap (see
-  :func:`tidemark.functions.bitmap_slot`); the count is the number of set slots.
-  Spark's bitmap aggregates build one fixed-size chunk per ``(window, bucket)``
-  and merge chunks with OR, so memory per window is bounded by the bitmap size
-  however many users there are, and the result can only undercount.
+  :func:`tidemark.functions.bitmap_slot`); the count is the number of set slots,
+  so it can only undercount. By default the distinct ``(window, slot)`` pairs are
+  counted (a two-level aggregation spread over the cluster by slot). For very
+  dense windows, ``method="bitmap"`` builds Spark's fixed-size bitmap chunks per
+  ``(window, bucket)`` and merges them with OR instead: memory per window is then
+  bounded by the bitmap size (``2**bits`` bits) however many users there are.
 * Sketch: a mergeable HyperLogLog sketch per window, independent of partitioning.
 """
 
@@ -30,12 +32,18 @@ def slot_bitmap_count(
     windows=("window_start", "window_end"),
     bits: int = DEFAULT_BITS,
     multiplier: int = DEFAULT_MULTIPLIER,
+    method: str = "pairs",
 ) -> DataFrame:
     """Number of distinct bitmap slots of the values per window."""
-    slot = bitmap_slot(F.col(value_col), bits, multiplier) + 1  # bitmap positions start at 1
+    users = df.where(F.col(value_col).isNotNull()).select(*windows, value_col).distinct()
+    slot = bitmap_slot(F.col(value_col), bits, multiplier)
+    if method == "pairs":
+        return users.groupBy(*windows).agg(F.count_distinct(slot).cast("bigint").alias(out_col))
+    if method != "bitmap":
+        raise ValueError(f"unknown method {method!r}")
+    pos = slot + 1  # bitmap positions start at 1
     chunks = (
-        df.where(F.col(value_col).isNotNull())
-        .select(*windows, slot.alias("_pos"))
+        users.select(*windows, pos.alias("_pos"))
         .groupBy(*windows, F.bitmap_bucket_number("_pos").alias("_bucket"))
         .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("_pos"))).alias("_set"))
     )

@@ -5,18 +5,19 @@ new window every ``slide``; windows without rows produce nothing.
 
 Sliding counts are computed through *panes*: rows are first counted per key and
 pane of ``gcd(size, slide)`` (with map-side partial aggregation, so a hot key
-collapses to one row per pane and task before any shuffle), then each pane count
-is added to the ``size / slide`` windows that contain the pane. The fan-out thus
-applies to pane counts, not to rows, which keeps 1-hour windows sliding by
-5 seconds (720 windows per row) cheap. All window arithmetic is done on integer
-microseconds, so boundaries are exact.
+collapses to one row per pane and task before any shuffle). Pane counts are then
+turned into window counts by change points per key, which emits each output
+row once however many windows overlap (1-hour windows sliding by 5 seconds put
+every row in 720 windows); without keys, each pane count is added to the
+``size / slide`` windows that contain it. All window arithmetic is done on integer microseconds, so
+boundaries are exact.
 """
 
 from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.durations import to_micros
@@ -34,6 +35,48 @@ def _count_expr(weight: str | None) -> Column:
     return F.count(F.lit(1)) if weight is None else F.sum(weight)
 
 
+def _pane_counts(df: DataFrame, ts_col: str, keys: list[str], pane_us: int, weight: str | None) -> DataFrame:
+    t = F.unix_micros(F.col(ts_col))
+    return df.where(F.col(ts_col).isNotNull()).groupBy(_floor_to(t, pane_us).alias("_pane"), *keys).agg(
+        _count_expr(weight).alias("_n")
+    )
+
+
+def _by_segments(panes: DataFrame, keys: list[str], size_us: int, slide_us: int, pane_us: int, count_col: str) -> DataFrame:
+    """Window counts from pane counts by change points.
+
+    A pane adds its count to every window start from the first window holding it
+    up to (excluding) the first start past it. Per key, the +n / -n change points
+    are summed in start order; between two consecutive change points the count is
+    constant, and one row is emitted per window start there. No row is produced
+    and then re-aggregated, so the work is proportional to the output, and the
+    per-key shuffle carries two rows per pane however many windows overlap.
+    """
+    pane = F.col("_pane")
+    enter = _ceil_to(pane + F.lit(pane_us - size_us), slide_us)
+    leave = _floor_to(pane, slide_us) + F.lit(slide_us)
+    changes = panes.select(
+        *keys,
+        F.inline(F.array(
+            F.struct(enter.alias("_at"), F.col("_n").alias("_d")),
+            F.struct(leave.alias("_at"), (-F.col("_n")).alias("_d")),
+        )),
+    )
+    w = Window.partitionBy(*keys).orderBy("_at")
+    level = changes.select(
+        *keys,
+        "_at",
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_level"),
+        F.lead("_at").over(w).alias("_next"),
+    )
+    spans = level.where((F.col("_level") > 0) & (F.col("_next") > F.col("_at")))
+    return spans.select(
+        F.explode(F.sequence(F.col("_at"), F.col("_next") - F.lit(slide_us), F.lit(slide_us))).alias("_start"),
+        *keys,
+        F.col("_level").alias(count_col),
+    )
+
+
 def sliding_window_counts(
     df: DataFrame,
     ts_col: str,
@@ -42,47 +85,43 @@ def sliding_window_counts(
     slide,
     count_col: str = "count",
     weight: str | None = None,
-    fanout_direct: int = 1,
+    method: str = "auto",
 ) -> DataFrame:
     """Number of rows (or sum of ``weight``) per key and sliding window.
 
     Returns ``window_start, window_end, *keys, <count_col>`` for every window and
-    key with at least one row. ``fanout_direct`` is the largest number of windows
-    per row for which rows are exploded straight into windows (one shuffle)
-    instead of being counted per pane first (two shuffles, far fewer rows).
+    key with at least one row. ``method`` is ``"panes"`` (spread pane counts over
+    their windows and re-aggregate), ``"segments"`` (change points per key, see
+    :func:`_by_segments`) or ``"auto"``: segments when there are keys and more
+    than one window per row, panes otherwise.
     """
     size_us, slide_us = to_micros(size), to_micros(slide)
     if size_us <= 0 or slide_us <= 0:
         raise ValueError("size and slide must be positive")
-    t = F.unix_micros(F.col(ts_col))
     fanout = -(-size_us // slide_us)
+    if method == "auto":
+        method = "segments" if keys and fanout > 1 else "panes"
     if slide_us == size_us:
         # Tumbling: each row lies in exactly one window.
+        t = F.unix_micros(F.col(ts_col))
         grouped = df.where(F.col(ts_col).isNotNull()).groupBy(
             _floor_to(t, slide_us).alias("_start"), *keys
         ).agg(_count_expr(weight).alias(count_col))
     else:
         pane_us = gcd(size_us, slide_us)
-        if fanout <= fanout_direct:
-            base = df.where(F.col(ts_col).isNotNull()).select(
-                _floor_to(t, pane_us).alias("_pane"), *keys,
-                *([F.col(weight)] if weight else []),
-            )
-            summed = None
+        panes = _pane_counts(df, ts_col, keys, pane_us, weight)
+        if method == "segments":
+            if not keys:
+                raise ValueError("the segments method needs at least one key")
+            grouped = _by_segments(panes, keys, size_us, slide_us, pane_us, count_col)
+        elif method == "panes":
+            pane = F.col("_pane")
+            first = _ceil_to(pane + F.lit(pane_us - size_us), slide_us)
+            last = _floor_to(pane, slide_us)
+            exploded = panes.select(F.explode(F.sequence(first, last, F.lit(slide_us))).alias("_start"), *keys, "_n")
+            grouped = exploded.groupBy("_start", *keys).agg(F.sum("_n").alias(count_col))
         else:
-            base = df.where(F.col(ts_col).isNotNull()).groupBy(
-                _floor_to(t, pane_us).alias("_pane"), *keys
-            ).agg(_count_expr(weight).alias("_n"))
-            summed = "_n"
-        pane = F.col("_pane")
-        first = _ceil_to(pane + F.lit(pane_us - size_us), slide_us)
-        last = _floor_to(pane, slide_us)
-        exploded = base.select(
-            F.explode(F.sequence(first, last, F.lit(slide_us))).alias("_start"), *keys,
-            *([F.col(summed)] if summed else ([F.col(weight)] if weight else [])),
-        )
-        agg = F.sum(summed) if summed else _count_expr(weight)
-        grouped = exploded.groupBy("_start", *keys).agg(agg.alias(count_col))
+            raise ValueError(f"unknown method {method!r}")
     return grouped.select(
         F.timestamp_micros(F.col("_start")).alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),

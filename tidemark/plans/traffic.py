@@ -20,7 +20,7 @@ from tidemark.operators.distinct import distinct_per_window, sketch_distinct, sl
 from tidemark.operators.ranking import rank_per_window
 from tidemark.operators.windows import sliding_window_counts, tumbling_window
 from tidemark.session import read_table
-from tidemark.sources.topic import distinct_messages, parse_behavior, parse_messages, valid_events
+from tidemark.sources.topic import invalid_messages, parse_behavior, valid_events
 
 TOPIC_TABLE = "behavior_topic"
 PAGE_VIEW = "pv"
@@ -129,7 +129,6 @@ def parse_behavior_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages per hour of arrival (``kafka_ts``) and reason."""
-    parsed = parse_messages(_archive(spark, data_dir).select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
-    bad = distinct_messages(parsed.where(F.col("error").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", "error"))
+    bad = invalid_messages(_archive(spark, data_dir)).select("kafka_ts", "error")
     hours = tumbling_window(bad, "kafka_ts", "1 hour")
     return hours.groupBy("window_start", "error").agg(F.count(F.lit(1)).cast("bigint").alias("messages"))

@@ -13,7 +13,7 @@ rejected is ``null_value``, ``too_few_fields`` or ``bad_field``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.fields import field, split_fields, strict_int, strict_long
@@ -27,33 +27,40 @@ PARSED_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 ARCHIVE_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
 
 
-def parsed_fields(value: Column) -> dict[str, Column]:
-    """Typed fields of a message text and its error reason (null when valid)."""
-    parts = split_fields(value)
-    user_id = strict_long(field(parts, 1))
-    item_id = strict_long(field(parts, 2))
-    category_id = strict_int(field(parts, 3))
-    behavior = field(parts, 4)
-    epoch_s = strict_long(field(parts, 5))
-    ts = seconds_ts(epoch_s)
+def parse_stage(archive: DataFrame) -> DataFrame:
+    """The archive with typed fields and ``error`` (null when valid) added.
+
+    The text is split once, the five fields trimmed once, and then typed; each
+    step is a projection over the previous one's columns. Spark keeps the steps
+    apart because the split is costly and used many times, so every generated
+    expression stays small and each message is split only once.
+    """
+    base = archive.columns
+    split = archive.withColumn("_parts", split_fields(F.col("value")))
+    fields = split.select(
+        *base, F.size("_parts").alias("_nf"), *[field(F.col("_parts"), i).alias(f"_f{i}") for i in range(1, 6)]
+    )
+    epoch_s = strict_long(F.col("_f5"))
+    typed = fields.select(
+        *base,
+        "_nf",
+        strict_long(F.col("_f1")).alias("user_id"),
+        strict_long(F.col("_f2")).alias("item_id"),
+        strict_int(F.col("_f3")).alias("category_id"),
+        F.col("_f4").alias("behavior"),
+        epoch_s.alias("epoch_s"),
+        seconds_ts(epoch_s).alias("ts"),
+    )
     well_typed = (
-        user_id.isNotNull() & item_id.isNotNull() & category_id.isNotNull()
-        & ts.isNotNull() & (behavior != "")
+        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("category_id").isNotNull()
+        & F.col("ts").isNotNull() & (F.col("behavior") != "")
     )
     error = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(F.size(parts) < 5, F.lit("too_few_fields"))
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.col("_nf") < 5, F.lit("too_few_fields"))
         .when(~well_typed, F.lit("bad_field"))
     )
-    return {
-        "user_id": user_id,
-        "item_id": item_id,
-        "category_id": category_id,
-        "behavior": behavior,
-        "epoch_s": epoch_s,
-        "ts": ts,
-        "error": error,
-    }
+    return typed.withColumn("error", error).drop("_nf")
 
 
 def parse_messages(archive: DataFrame) -> DataFrame:
@@ -61,14 +68,14 @@ def parse_messages(archive: DataFrame) -> DataFrame:
 
     Copies of a message are kept; see :func:`distinct_messages`.
     """
-    p = parsed_fields(F.col("value"))
-    valid = p["error"].isNull()
-    return archive.select(
+    parsed = parse_stage(archive.select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
+    valid = F.col("error").isNull()
+    return parsed.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
-        *[F.when(valid, p[c]).alias(c) for c in PARSED_COLUMNS],
-        p["error"].alias("error"),
+        *[F.when(valid, F.col(c)).alias(c) for c in PARSED_COLUMNS],
+        "error",
     )
 
 
@@ -85,20 +92,29 @@ def parse_behavior(archive: DataFrame) -> DataFrame:
 def valid_events(archive: DataFrame, behavior: str | None = None, columns=("user_id", "item_id", "ts")) -> DataFrame:
     """Valid messages, once each, as typed events with only the columns asked for.
 
-    Filtering and projecting happen before the de-duplication shuffle: copies are
-    identical rows, so a filter on their content keeps or drops all of them alike,
-    and the shuffle carries only the message key and the needed columns.
+    The validity test is applied through a generator (``inline`` of a one-element
+    or null array) rather than a filter: a filter would be pushed below the
+    parsing projections and split the text again for every field it tests.
+    Invalid messages are dropped before the de-duplication shuffle, which carries
+    only the message key and the needed columns; copies are identical rows, so
+    filtering first is exact.
     """
-    p = parsed_fields(F.col("value"))
-    cond = p["error"].isNull()
-    if behavior is not None:
-        cond = cond & (p["behavior"] == behavior)
-    keep = [p[c].alias(c) for c in columns]
-    return distinct_messages(
-        archive.select("kafka_partition", "kafka_offset", "value")
-        .where(cond)
-        .select(*MESSAGE_KEY, *keep)
-    ).drop(*MESSAGE_KEY)
+    parsed = parse_stage(archive.select(*MESSAGE_KEY, "value"))
+    ok = F.col("error").isNull()
+    keep = ok if behavior is None else ok & (F.col("behavior") == behavior)
+    return distinct_messages(keep_rows(parsed, keep, [*MESSAGE_KEY, *columns])).drop(*MESSAGE_KEY)
+
+
+def invalid_messages(archive: DataFrame) -> DataFrame:
+    """``kafka_partition, kafka_offset, kafka_ts, value, error`` of each invalid message, once."""
+    parsed = parse_stage(archive.select(*MESSAGE_KEY, "kafka_ts", "value"))
+    bad = keep_rows(parsed, F.col("error").isNotNull(), [*MESSAGE_KEY, "kafka_ts", "value", "error"])
+    return distinct_messages(bad)
+
+
+def keep_rows(df: DataFrame, cond, columns: list[str]) -> DataFrame:
+    """Rows where ``cond`` holds, with only ``columns``, tested after the projections below."""
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*columns)))))
 
 
 def kafka_to_archive(kafka_df: DataFrame) -> DataFrame:
