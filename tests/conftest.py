@@ -16,9 +16,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("*", shuffle_partitions=8, app="tidemark-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
+    session = local_session("*", shuffle_partitions=8, app="tidemark-tests", checkpoint_dir=tempfile.mkdtemp(prefix="tidemark-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

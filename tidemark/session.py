@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tidemark", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -36,17 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh temporary folder; a cluster session without it is an error,
     because a machine-local folder would not survive the loss of an executor.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
-        path = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        path = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
