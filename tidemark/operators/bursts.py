@@ -50,8 +50,13 @@ def _next_index(marks: np.ndarray, start: np.ndarray, group: np.ndarray) -> np.n
     return out
 
 
-def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.ndarray, within: int, min_fails: int, final: bool):
-    """Bursts of one sorted batch, and the index from which rows must be carried (or None)."""
+def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.ndarray, within: int, min_fails: int, final: bool, close_before: float | None = None):
+    """Bursts of one sorted batch, and the index from which rows must be carried (or None).
+
+    The last key's last burst stays open (its rows are carried) unless ``final``,
+    or unless its deadline lies before ``close_before``, when no later row can
+    still join it.
+    """
     n = len(t)
     new = np.zeros(n, dtype=bool)
     new[0] = True
@@ -80,6 +85,8 @@ def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.
             succ[nxt_ok] = _next_index(is_success, cur[nxt_ok] + 1, g)
         cancelled = (succ >= 0) & (succ < end)
         open_at_end = (~cancelled) & (end == n) & (g[cur] == last_group) & (not final)
+        if close_before is not None:
+            open_at_end &= (t[cur] + within) >= close_before
         closed = ~cancelled & ~open_at_end
         count = csum[end] - csum[cur]
         emit = closed & (count >= min_fails)
