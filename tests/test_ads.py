@@ -93,3 +93,29 @@ def test_cap_keeps_every_row_once(spark, odd):
     assert out.count() == raw.count()
     assert out.drop("period_start", "status").exceptAll(raw).count() == 0
     assert raw.exceptAll(out.drop("period_start", "status")).count() == 0
+
+
+def test_numbering_scan_with_carry_equals_brute_force():
+    from tidemark.operators.periods import number_in_periods
+
+    rng = random.Random(9)
+    keys = np.repeat(np.arange(4), 40)
+    t = np.concatenate([np.sort(rng.choices(range(0, 300), k=40)) for _ in range(4)]).astype(np.int64)
+    n = np.array(rng.choices([1, 2, 5], k=len(t)), dtype=np.int64)
+    exp_p, exp_b = [], []
+    for k in range(4):
+        tk, nk = t[k * 40:(k + 1) * 40], n[k * 40:(k + 1) * 40]
+        p = brute_periods(list(tk), 50)
+        acc = {}
+        for pi, ni in zip(p, nk):
+            exp_b.append(acc.get(pi, 0))
+            acc[pi] = acc.get(pi, 0) + ni
+        exp_p += p
+    for cut in (1, 39, 40, 77, 159):
+        carry, ps, bs = None, [], []
+        for lo, hi in ((0, cut), (cut, len(t))):
+            p, b, carry = number_in_periods([keys[lo:hi]], t[lo:hi], n[lo:hi], 50, carry)
+            ps.append(p)
+            bs.append(b)
+        assert list(np.concatenate(ps)) == exp_p, cut
+        assert list(np.concatenate(bs)) == exp_b, cut

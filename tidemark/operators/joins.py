@@ -20,11 +20,11 @@ def within(left_ts, right_ts, lower: int, upper: int):
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_ts: str, right_ts: str, lower: int, upper: int) -> DataFrame:
     """Every pair with equal keys and ``right_ts`` within ``[left_ts + lower, left_ts + upper]``."""
     cond = (left[left_key] == right[right_key]) & within(left[left_ts], right[right_ts], lower, upper)
-    return left.join(right, cond, "inner")
+    return left.join(right.hint("shuffle_merge"), cond, "inner")
 
 
 def earliest_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_ts: str, right_ts: str, tolerance: int, out_col: str) -> DataFrame:
     """Distinct ``left`` rows with the earliest ``right_ts`` within ``tolerance`` of them."""
     cond = (left[left_key] == right[right_key]) & within(left[left_ts], right[right_ts], -tolerance, tolerance)
-    joined = left.join(right, cond, "inner")
+    joined = left.join(right.hint("shuffle_merge"), cond, "inner")
     return joined.groupBy(*[left[c] for c in left.columns]).agg(F.min(right[right_ts]).alias(out_col))

@@ -79,6 +79,53 @@ def anchor_starts(
     return period.astype(np.int64), (last_key, int(period[-1]))
 
 
+def number_in_periods(
+    keys: list[np.ndarray], t: np.ndarray, n: np.ndarray, length: int, carry: tuple | None
+) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """Anchored period of every row and the weight ``n`` before it in its period.
+
+    ``carry`` is ``(key tuple, open period start, weight so far in it)`` of the
+    last key of the previous batch, or None; the new carry is returned.
+    """
+    anchor_carry = (carry[0], carry[1]) if carry is not None else None
+    period, (last_key, last_start) = anchor_starts(keys, t, length, anchor_carry)
+    rows = len(t)
+    new = _key_change(keys) | np.concatenate(([True], period[1:] != period[:-1]))
+    continues = carry is not None and all(k[0] == c for k, c in zip(keys, carry[0])) and period[0] == carry[1]
+    if continues:
+        new[0] = False
+    upto = np.cumsum(n) - n  # weight before each row in the batch
+    first = np.maximum.accumulate(np.where(new, np.arange(rows), -1))
+    before = np.where(first >= 0, upto - upto[np.maximum(first, 0)], upto + (carry[2] if continues else 0))
+    return period, before.astype(np.int64), (last_key, last_start, int(before[-1] + n[-1]))
+
+
+def number_anchored_periods(
+    df: DataFrame, keys: list[str], time_col: str, weight_col: str, length: int, order_cols=(), period_col: str = "period_start", before_col: str = "before"
+) -> DataFrame:
+    """Add the anchored period of each row and the total ``weight_col`` before it in its period.
+
+    Rows of a key are taken in ``time_col`` then ``order_cols`` order (nulls first).
+    """
+    out_schema = T.StructType(
+        df.schema.fields + [T.StructField(period_col, T.LongType(), False), T.StructField(before_col, T.LongType(), False)]
+    )
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            key_arrays = [pdf[k].to_numpy() for k in keys]
+            t = pdf[time_col].to_numpy(dtype=np.int64)
+            w = pdf[weight_col].to_numpy(dtype=np.int64)
+            period, before, carry = number_in_periods(key_arrays, t, w, length, carry)
+            yield pdf.assign(**{period_col: period, before_col: before})
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, time_col, *order_cols)
+    return ordered.mapInPandas(scan, out_schema)
+
+
 def assign_anchored_periods(
     df: DataFrame, keys: list[str], time_col: str, length: int, out_col: str = "period_start", order_cols=()
 ) -> DataFrame:

@@ -42,6 +42,11 @@ def receipts_of(receipts: DataFrame) -> DataFrame:
     return receipts.select(F.trim("tx_id").alias("tx_id"), "pay_channel", F.col("ts_s").alias("receipt_s"))
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """Both sides of a payment join grow with the data, so neither is broadcast."""
+    return df.hint("shuffle_merge")
+
+
 def _match_condition(p: DataFrame, r: DataFrame, tolerance: int | None):
     cond = p["tx_id"] == r["tx_id"]
     if tolerance is not None:
@@ -69,20 +74,20 @@ def reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLE
 
 
 def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    p, r = pays.alias("p"), receipts.alias("r")
+    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
     left = p.join(r, _match_condition(p, r, tolerance), "left_anti")
     return left.select("tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_ts"))
 
 
 def unmatched_receipts_of(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    p, r = pays.alias("p"), receipts.alias("r")
+    p, r = _shuffled(pays).alias("p"), receipts.alias("r")
     left = r.join(p, _match_condition(p, r, tolerance), "left_anti")
     return left.select("tx_id", "pay_channel", F.timestamp_seconds("receipt_s").alias("receipt_ts"))
 
 
 def match_within(pays: DataFrame, receipts: DataFrame, window: int = MATCH_WINDOW) -> DataFrame:
     """Every pay/receipt pair of one id with the receipt within ``window`` seconds either side."""
-    p, r = pays.alias("p"), receipts.alias("r")
+    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
     j = p.join(r, _match_condition(p, r, window), "inner")
     return j.select(
         F.col("p.tx_id").alias("tx_id"),
