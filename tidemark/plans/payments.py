@@ -6,7 +6,7 @@ after trimming, case kept, and repeated rows count separately.
 
 * reconcile: a pay and a receipt match when their ids are equal and their times
   at most 5 seconds apart; every matching pair is reported, and every row with
-  no match is reported as unmatched on its side (one full outer join)
+  no match is reported as unmatched on its side
 * reconcile by id: the same on transaction id alone
 * one to one: per id, rows in time order (pays first in a second), at most one
   row pending; a row matches the pending row of the other side within 5 seconds
@@ -55,22 +55,41 @@ def _match_condition(p: DataFrame, r: DataFrame, tolerance: int | None):
 
 
 def reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLERANCE) -> DataFrame:
-    """Matched pairs and unmatched rows of both sides, with ``status``."""
-    p, r = pays.alias("p"), receipts.alias("r")
-    j = p.join(r, _match_condition(p, r, tolerance), "full_outer")
-    status = (
-        F.when(F.col("p.tx_id").isNull(), "unmatched_receipt")
-        .when(F.col("r.tx_id").isNull(), "unmatched_pay")
-        .otherwise("matched")
-    )
-    return j.select(
-        F.coalesce(F.col("p.tx_id"), F.col("r.tx_id")).alias("tx_id"),
+    """Matched pairs and unmatched rows of both sides, with ``status``.
+
+    This is a full outer join, written as its three parts: the matched pairs (an
+    inner join) and the rows of each side with no match (two anti joins). The
+    parts are the job's three outputs, and each of them can have a skewed
+    transaction id split over several tasks by adaptive execution, which a full
+    outer join cannot; the shuffles of the two sides are shared by the parts.
+    """
+    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
+    matched = p.join(r, _match_condition(p, r, tolerance), "inner").select(
+        F.col("p.tx_id").alias("tx_id"),
         F.col("p.order_id").alias("order_id"),
         F.timestamp_seconds(F.col("p.pay_s")).alias("pay_ts"),
         F.col("r.pay_channel").alias("pay_channel"),
         F.timestamp_seconds(F.col("r.receipt_s")).alias("receipt_ts"),
-        status.alias("status"),
+        F.lit("matched").alias("status"),
+    )
+    lone_pays = p.join(r, _match_condition(p, r, tolerance), "left_anti").select(
+        "tx_id",
+        "order_id",
+        F.timestamp_seconds("pay_s").alias("pay_ts"),
+        F.lit(None).cast("string").alias("pay_channel"),
+        F.lit(None).cast("timestamp").alias("receipt_ts"),
+        F.lit("unmatched_pay").alias("status"),
+    )
+    p2, r2 = _shuffled(pays).alias("p"), receipts.alias("r")
+    lone_receipts = r2.join(p2, _match_condition(p2, r2, tolerance), "left_anti").select(
+        "tx_id",
+        F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("timestamp").alias("pay_ts"),
+        "pay_channel",
+        F.timestamp_seconds("receipt_s").alias("receipt_ts"),
+        F.lit("unmatched_receipt").alias("status"),
     )
+    return matched.unionByName(lone_pays).unionByName(lone_receipts)
 
 
 def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:

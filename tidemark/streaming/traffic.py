@@ -119,9 +119,10 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
     """Current bitmap visitor count of every hour, upserted after each micro-batch.
 
     Each micro-batch reports the (hour, slot) pairs it touched (update mode). The
-    sink logs them, partitioned by hour, and recomputes the count of each touched
-    hour from the log, writing one row per touched hour; the table is the latest
-    row of each hour. Counts never decrease, since the log only grows.
+    sink appends them to a log partitioned by hour and recounts only the touched
+    hours, reading just their partitions, and writes one row per touched hour;
+    the table is the latest row of each hour. Counts never decrease, since the
+    log only grows.
     """
     replay = _replay(spark, "stream-running-uv", data_dir, max_files)
     pairs_path = replay.path("slots")
@@ -133,14 +134,18 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
         )
 
         def finish(batch, batch_id):
-            touched = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "slot")
-            touched.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
-            logged = read_batches(batch.sparkSession, pairs_path, "window_start timestamp, window_end timestamp, slot bigint", keep_batch=True)
-            logged = logged.where(F.col("batch_id") <= batch_id)
-            hours = touched.select("window_start").distinct()
-            uv = logged.join(hours, "window_start", "left_semi").groupBy("window_start", "window_end").agg(
-                F.count_distinct("slot").cast("bigint").alias("uv")
+            touched = batch.select(
+                (F.unix_seconds(F.col("window.start")) // 3600).alias("hour"),
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                "slot",
             )
+            # The log holds each (hour, slot) pair at least once; a re-run batch may
+            # append a pair again, which a distinct count ignores.
+            touched.write.mode("append").partitionBy("hour").parquet(pairs_path)
+            hours = [r.hour for r in touched.select("hour").distinct().collect()]  # the hours this batch touched
+            logged = batch.sparkSession.read.parquet(pairs_path).where(F.col("hour").isin(hours))
+            uv = logged.groupBy("window_start", "window_end").agg(F.count_distinct("slot").cast("bigint").alias("uv"))
             return {"table": uv}
 
         return per_batch(pairs, replay.base, finish, replay.checkpoint, mode="update")
