@@ -27,6 +27,7 @@ from tidemark.plans import (
 PAIRS = [
     (traffic.hot_items, traffic_sql.HOT_ITEMS_SQL),
     (traffic.item_view_counts, traffic_sql.ITEM_VIEW_COUNTS_SQL),
+    (traffic.hot_categories, traffic_sql.HOT_CATEGORIES_SQL),
     (traffic.page_views, traffic_sql.PAGE_VIEWS_SQL),
     (traffic.unique_visitors, traffic_sql.UNIQUE_VISITORS_SQL),
     (traffic.unique_visitors_bitmap, traffic_sql.UNIQUE_VISITORS_BITMAP_SQL),

@@ -4,6 +4,7 @@ Each message counts once however often it was archived; invalid messages are
 skipped. Event time is the message's ``epoch_s`` in UTC.
 
 * hot items: the top 3 viewed items in 1-hour windows sliding by 5 minutes
+* hot categories: the same ranking over item categories
 * page views and exact unique visitors per hour
 * bitmap visitor counts (bounded memory, can only undercount) and a sketch estimate
 * an hourly summary comparing the exact and the bitmap visitor counts
@@ -44,6 +45,13 @@ def hot_items_of(archive: DataFrame, size="1 hour", slide="5 minutes", n: int =
     return rank_per_window(item_view_counts_of(archive, size, slide), "item_id", "view_count", n)
 
 
+def hot_categories_of(archive: DataFrame, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
+    """Top ``n`` categories by views per window: ``window_end, rank, category_id, view_count``."""
+    views = valid_events(archive, behavior=PAGE_VIEW, columns=("category_id", "ts"))
+    counts = sliding_window_counts(views, "ts", ["category_id"], size, slide, "view_count")
+    return rank_per_window(counts, "category_id", "view_count", n)
+
+
 def hourly_page_views_of(archive: DataFrame, size="1 hour") -> DataFrame:
     views = valid_events(archive, behavior=PAGE_VIEW, columns=("ts",))
     return sliding_window_counts(views, "ts", [], size, size, "pv")
@@ -72,6 +80,11 @@ def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_view_counts_of(_archive(spark, data_dir))
 
 
+def hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 3 most viewed categories in every 1-hour window sliding by 5 minutes."""
+    return hot_categories_of(_archive(spark, data_dir))
+
+
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per epoch-aligned hour: ``window_start, window_end, pv``."""
     return hourly_page_views_of(_archive(spark, data_dir))

@@ -52,6 +52,20 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, item_id, view_count FROM (
 ) WHERE rank <= 3
 """
 
+HOT_CATEGORIES_SQL = VALID_BEHAVIOR_MESSAGES_SQL + """
+, win AS (
+    SELECT category_id, unnest(generate_series(b - 3300, b, 300)) AS ws
+    FROM (SELECT category_id, epoch_s - (epoch_s % 300) AS b FROM valid WHERE behavior = 'pv')
+), counts AS (
+    SELECT ws, category_id, count(*) AS view_count FROM win GROUP BY ws, category_id
+)
+SELECT make_timestamp((ws + 3600) * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, category_id, view_count FROM (
+    SELECT ws, category_id, view_count,
+           row_number() OVER (PARTITION BY ws ORDER BY view_count DESC, category_id) AS rank
+    FROM counts
+) WHERE rank <= 3
+"""
+
 PAGE_VIEWS_SQL = VALID_BEHAVIOR_MESSAGES_SQL + """
 SELECT make_timestamp(h * 3600000000) AS window_start, make_timestamp((h + 1) * 3600000000) AS window_end,
        count(*) AS pv
