@@ -141,3 +141,64 @@ def test_order_status_over_batches(spark):
     batches = [events[i:i + 3] for i in range(0, len(events), 3)]
     data = write_batches(spark, "order_events", ORDERS, batches)
     same(stream_orders.stream_order_status(spark, data, max_files=1), orders.order_payment_status(spark, data))
+
+
+def test_running_uv_grows_and_ends_at_batch_count(spark):
+    ts = datetime(2025, 3, 3)
+    base = 1740960000
+    batches, offset = [], 0
+    for b in range(3):
+        rows = []
+        for i in range(30):
+            rows.append((0, offset, ts, f"{(i * 7 + b) % 23},1,1,{'pv' if i % 2 else 'cart'},{base + b * 1200 + i * 30}"))
+            offset += 1
+        batches.append(rows)
+    data = write_batches(spark, "behavior_topic", TOPIC, batches)
+    same(stream_traffic.stream_running_uv(spark, data, max_files=1), traffic.unique_visitors_bitmap(spark, data))
+
+
+MARKETING = "user_id string, behavior string, channel string, ts_ms bigint"
+
+
+def test_channel_counts_over_batches(spark):
+    from tidemark.plans import marketing
+    from tidemark.streaming import marketing as stream_marketing
+
+    base = 1740960000000
+    rows = [(f"u{i}", ["click", "install", "uninstall", "unistall", "Install "][i % 5], [None, "store", "ads"][i % 3], base + i * 7000) for i in range(60)]
+    data = write_batches(spark, "app_marketing", MARKETING, [rows[i:i + 20] for i in range(0, 60, 20)])
+    same(stream_marketing.stream_channel_counts(spark, data, max_files=1), marketing.channel_counts(spark, data))
+
+
+RECEIPTS = "tx_id string, pay_channel string, ts_s bigint"
+
+
+def test_payment_streams_over_batches(spark):
+    from tidemark.plans import payments
+    from tidemark.streaming import payments as stream_payments
+
+    base = 1740960000
+    pays = [(i, "pay", f" t{i % 12} ", base + i * 20) for i in range(36)]
+    receipts = [(f"t{i % 12}", "card", base + i * 20 + (i % 4) * 3) for i in range(36)]
+    root = write_batches(spark, "order_events", ORDERS, [pays[i:i + 12] for i in range(0, 36, 12)])
+    rec_root = write_batches(spark, "pay_receipts", RECEIPTS, [receipts[i:i + 12] for i in range(0, 36, 12)])
+    os.rename(os.path.join(rec_root, "pay_receipts.parquet"), os.path.join(root, "pay_receipts.parquet"))
+    same(stream_payments.stream_match_payments(spark, root, max_files=1), payments.match_payments(spark, root))
+    same(stream_payments.stream_reconcile(spark, root, max_files=1), payments.reconcile_payments(spark, root))
+
+
+def test_log_folder_loader_reads_each_file_once_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-logs-")
+    folder = os.path.join(root, "logs")
+    os.makedirs(os.path.join(folder, "web-001"))
+    with open(os.path.join(folder, "web-001", "access-1.log"), "w") as f:
+        f.write("10.0.0.1 - - 03/03/2025:00:00:01 +0000 GET /a\n10.0.0.1 - - 03/03/2025:00:00:01 +0000 GET /a\nbroken\n")
+    job = os.path.join(root, "job")
+    table, quarantine = stream_weblogs.ingest_log_folder(spark, folder, base=job)
+    assert table.count() == 2 and quarantine.count() == 1
+    with open(os.path.join(folder, "web-001", "access-2.log"), "w") as f:
+        f.write("10.0.0.2 - - 03/03/2025:00:00:02 +0000 POST /b\n")
+    table, quarantine = stream_weblogs.ingest_log_folder(spark, folder, base=job)
+    assert sorted(r.url for r in table.collect()) == ["/a", "/a", "/b"]
+    assert [r.reason for r in quarantine.collect()] == ["too_few_fields"]
+    assert sorted({r.log_file for r in table.collect()}) == ["web-001/access-1.log", "web-001/access-2.log"]

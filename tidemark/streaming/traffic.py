@@ -135,7 +135,7 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
 
         def finish(batch, batch_id):
             touched = batch.select(
-                (F.unix_seconds(F.col("window.start")) // 3600).alias("hour"),
+                F.floor(F.unix_seconds(F.col("window.start")) / 3600).cast("bigint").alias("hour"),
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
                 "slot",

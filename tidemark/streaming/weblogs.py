@@ -85,21 +85,30 @@ def late_url_rows(spark: SparkSession, data_dir: str, max_files: int | None = No
     return read_batches(spark, replay.path("late"), "log_file string, ip string, ts timestamp, method string, url string")
 
 
-def ingest_log_folder(spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_log_folder(
+    spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None, layout: str = "files"
+) -> tuple[DataFrame, DataFrame]:
     """Load a folder of access-log text files as a stream: parsed table and quarantine.
 
     Files are picked up as they appear and each is read once (the file source
-    records the files it has read in the checkpoint). The folder may be laid out
-    by ``log_file=<name>`` sub-folders, which name each line's file; otherwise the
-    file's path is used.
+    records the files it has read in the checkpoint). With ``layout="files"``
+    the folder holds log files at any depth (``web-001/access-2025-03-03.log``)
+    and ``log_file`` is the file's path inside the folder; with
+    ``layout="partitioned"`` it holds ``log_file=<name>`` sub-folders, which name
+    each line's file.
     """
     replay = Replay(spark, "ingest-access-log", {}, base=base or "")
     reader = spark.readStream.format("text")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.load(folder)
-    if "log_file" not in lines.columns:
-        lines = lines.withColumn("log_file", F.input_file_name())
+    if layout == "files":
+        lines = reader.option("recursiveFileLookup", "true").load(folder)
+        root = folder.rstrip("/")
+        lines = lines.withColumn("log_file", F.regexp_extract(F.input_file_name(), r"\Q" + root + r"\E/(.*)$", 1))
+    elif layout == "partitioned":
+        lines = reader.load(folder)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
     lines = lines.select("log_file", F.col("value").alias("line"))
 
     def finish(batch, _):
