@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 BURST_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType(), False),
@@ -148,6 +150,7 @@ def fail_bursts(events: DataFrame, within: int = 2, min_fails: int = 2) -> DataF
             if len(out):
                 yield out
 
+    ship_package(events.sparkSession)
     ordered = (
         events.select("user_id", "ts_s", "is_fail", "fails")
         .repartition("user_id")

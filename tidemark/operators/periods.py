@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 
 def _key_change(keys: list[np.ndarray]) -> np.ndarray:
     n = len(keys[0])
@@ -122,6 +124,7 @@ def number_anchored_periods(
             period, before, carry = number_in_periods(key_arrays, t, w, length, carry)
             yield pdf.assign(**{period_col: period, before_col: before})
 
+    ship_package(df.sparkSession)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, time_col, *order_cols)
     return ordered.mapInPandas(scan, out_schema)
 
@@ -146,5 +149,6 @@ def assign_anchored_periods(
             periods, carry = anchor_starts(key_arrays, t, length, carry)
             yield pdf.assign(**{out_col: periods})
 
+    ship_package(df.sparkSession)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, time_col, *order_cols)
     return ordered.mapInPandas(scan, out_schema)

@@ -51,6 +51,40 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package's code available to the session's Python workers.
+
+    Operators that run Python in tasks (Arrow batch scans, keyed state) call it.
+    The package's functions and classes are pickled by value, so a worker needs
+    nothing installed beyond PySpark, numpy and pandas; the package is also added
+    to the context as ``--py-files`` would. Done once per process and context.
+    """
+    import zipfile
+
+    from pyspark import cloudpickle
+
+    import tidemark
+
+    cloudpickle.register_pickle_by_value(tidemark)
+    sc = spark.sparkContext
+    key = f"{sc.applicationId}"
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(tidemark.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tidemark-pkg-"), "tidemark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     base = shared_dir(spark).rstrip("/")

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 from tidemark.session import run_dir
 
+STATE_PARTITIONS_CONF = "tidemark.streaming.statePartitions"
+
 # End-of-input rows carry this event time: 2100-01-01 00:00:00 UTC.
 END_EPOCH_S = 4_102_444_800
 END_TS = dt.datetime(2100, 1, 1)
@@ -91,9 +93,23 @@ class Replay:
     def streams(self) -> dict[str, DataFrame]:
         return {k: s.read(self.spark, self.controls.get(k)) for k, s in self.sources.items()}
 
+    def state_partitions(self) -> int:
+        """Partitions of the query's state, fixed when its checkpoint is created.
+
+        ``tidemark.streaming.statePartitions`` sets it; by default it is the
+        cluster's parallelism, one state partition per core.
+        """
+        value = self.spark.conf.get(STATE_PARTITIONS_CONF, None)
+        return int(value) if value else self.spark.sparkContext.defaultParallelism
+
     def run(self, start: Callable[[dict[str, DataFrame]], object]) -> None:
         """Run ``start(streams)`` (which starts one query) until all input is processed."""
-        query = start(self.streams())
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions()))
+        try:
+            query = start(self.streams())
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
