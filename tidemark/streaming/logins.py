@@ -26,12 +26,28 @@ def _events(logins: DataFrame) -> DataFrame:
     return logins.select("user_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", DELAY)
 
 
-def _run(spark, name, data_dir, max_files, processor, schema, finish) -> Replay:
+BURST_SCHEMA = "user_id bigint, first_s bigint, last_s bigint, fail_count bigint"
+PAIR_SCHEMA = "user_id bigint, first_s bigint, last_s bigint"
+
+
+def login_bursts_stream(logins: DataFrame) -> DataFrame:
+    """Reported bursts of a login stream: ``user_id, first_s, last_s, fail_count``."""
+    use_rocksdb(logins.sparkSession)
+    return _events(logins).groupBy("user_id").transformWithStateInPandas(LoginBursts(), BURST_SCHEMA, "append", "EventTime")
+
+
+def login_pairs_stream(logins: DataFrame) -> DataFrame:
+    """Adjacent failure pairs of a login stream: ``user_id, first_s, last_s``."""
+    use_rocksdb(logins.sparkSession)
+    return _events(logins).groupBy("user_id").transformWithStateInPandas(LoginPairs(), PAIR_SCHEMA, "append", "EventTime")
+
+
+def _run(spark, name, data_dir, max_files, build, finish) -> Replay:
     use_rocksdb(spark)
     replay = Replay(spark, name, {"logins": table_source(data_dir, "login_events", LOGIN_SCHEMA, END_LOGIN, max_files)})
 
     def start(s):
-        out = _events(s["logins"]).groupBy("user_id").transformWithStateInPandas(processor, schema, "append", "EventTime")
+        out = build(s["logins"])
         return per_batch(out, replay.base, lambda b, _: {"out": finish(b)}, replay.checkpoint)
 
     replay.run_to_end(start)
@@ -40,16 +56,13 @@ def _run(spark, name, data_dir, max_files, processor, schema, finish) -> Replay:
 
 def stream_login_bursts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Bursts of two or more failures within 2 seconds, each emitted once after its deadline."""
-    schema = "user_id bigint, first_s bigint, last_s bigint, fail_count bigint"
-    replay = _run(spark, "stream-login-bursts", data_dir, max_files, LoginBursts(), schema, _burst_rows)
+    replay = _run(spark, "stream-login-bursts", data_dir, max_files, login_bursts_stream, _burst_rows)
     out = read_batches(spark, replay.path("out"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fail_count bigint, message string")
     return out.where(F.col("user_id") != -1)
 
 
 def stream_login_pairs(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Every two adjacent failures of a user less than 2 seconds apart, each emitted once."""
-    schema = "user_id bigint, first_s bigint, last_s bigint"
-
     def finish(b):
         return b.select(
             "user_id",
@@ -58,6 +71,6 @@ def stream_login_pairs(spark: SparkSession, data_dir: str, max_files: int | None
             F.lit(PAIR_MESSAGE).alias("message"),
         )
 
-    replay = _run(spark, "stream-login-pairs", data_dir, max_files, LoginPairs(), schema, finish)
+    replay = _run(spark, "stream-login-pairs", data_dir, max_files, login_pairs_stream, finish)
     out = read_batches(spark, replay.path("out"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string")
     return out.where(F.col("user_id") != -1)

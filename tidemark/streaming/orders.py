@@ -18,16 +18,22 @@ DELAY = "5 seconds"
 RESULT_SCHEMA = "order_id bigint, create_ts timestamp, pay_ts timestamp, status string"
 
 
+def order_status_stream(orders: DataFrame) -> DataFrame:
+    """Each create's result from a stream of order events: ``order_id, create_s, pay_s, status``."""
+    use_rocksdb(orders.sparkSession)
+    events = orders.select("order_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", DELAY)
+    return events.groupBy("order_id").transformWithStateInPandas(
+        OrderStatus(), "order_id bigint, create_s bigint, pay_s bigint, status string", "append", "EventTime"
+    )
+
+
 def stream_order_status(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Each create's result, emitted once: success with its pay, or timeout."""
     use_rocksdb(spark)
     replay = Replay(spark, "stream-order-status", {"orders": table_source(data_dir, "order_events", ORDER_SCHEMA, END_ORDER, max_files)})
 
     def start(s):
-        events = s["orders"].select("order_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", DELAY)
-        decided = events.groupBy("order_id").transformWithStateInPandas(
-            OrderStatus(), "order_id bigint, create_s bigint, pay_s bigint, status string", "append", "EventTime"
-        )
+        decided = order_status_stream(s["orders"])
 
         def finish(b, _):
             rows = b.select(

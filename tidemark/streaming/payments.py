@@ -36,6 +36,26 @@ def _condition(p: DataFrame, r: DataFrame, seconds: int):
     )
 
 
+def matched_payments_stream(orders: DataFrame, receipts: DataFrame, window: int = MATCH_WINDOW) -> DataFrame:
+    """Pay and receipt pairs of one id within ``window`` seconds, from two streams."""
+    p, r = _sides({"orders": orders, "receipts": receipts})
+    return p.join(r, _condition(p, r, window), "inner").select(
+        F.col("p.tx_id").alias("tx_id"), "order_id", "pay_ts", "pay_channel", "receipt_ts"
+    )
+
+
+def reconcile_stream(orders: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+    """Matched pairs and, once final, unmatched rows of two streams, with ``status``."""
+    p, r = _sides({"orders": orders, "receipts": receipts})
+    j = p.join(r, _condition(p, r, tolerance), "full_outer")
+    status = (
+        F.when(F.col("p.tx_id").isNull(), "unmatched_receipt").when(F.col("r.tx_id").isNull(), "unmatched_pay").otherwise("matched")
+    )
+    return j.select(
+        F.coalesce(F.col("p.tx_id"), F.col("r.tx_id")).alias("tx_id"), "order_id", "pay_ts", "pay_channel", "receipt_ts", status.alias("status")
+    )
+
+
 def _replay(spark, name, data_dir, max_files) -> Replay:
     return Replay(
         spark,
@@ -56,10 +76,7 @@ def stream_match_payments(spark: SparkSession, data_dir: str, max_files: int | N
     replay = _replay(spark, "stream-match-payments", data_dir, max_files)
 
     def start(s):
-        p, r = _sides(s)
-        j = p.join(r, _condition(p, r, MATCH_WINDOW), "inner").select(
-            F.col("p.tx_id").alias("tx_id"), "order_id", "pay_ts", "pay_channel", "receipt_ts"
-        )
+        j = matched_payments_stream(s["orders"], s["receipts"])
         return per_batch(j, replay.base, lambda b, _: {"out": b}, replay.checkpoint)
 
     replay.run_to_end(start)
@@ -74,14 +91,7 @@ def stream_reconcile(spark: SparkSession, data_dir: str, max_files: int | None =
     replay = _replay(spark, "stream-reconcile", data_dir, max_files)
 
     def start(s):
-        p, r = _sides(s)
-        j = p.join(r, _condition(p, r, TOLERANCE), "full_outer")
-        status = (
-            F.when(F.col("p.tx_id").isNull(), "unmatched_receipt").when(F.col("r.tx_id").isNull(), "unmatched_pay").otherwise("matched")
-        )
-        rows = j.select(
-            F.coalesce(F.col("p.tx_id"), F.col("r.tx_id")).alias("tx_id"), "order_id", "pay_ts", "pay_channel", "receipt_ts", status.alias("status")
-        )
+        rows = reconcile_stream(s["orders"], s["receipts"])
 
         def finish(b, _):
             return {st: b.where(F.col("status") == st) for st in ("matched", "unmatched_pay", "unmatched_receipt")}

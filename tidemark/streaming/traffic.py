@@ -87,19 +87,25 @@ def stream_page_views(spark: SparkSession, data_dir: str, max_files: int | None
     return before_end(spark.read.parquet(out))
 
 
+def hourly_pairs_stream(archive: DataFrame, behavior: str | None, value, delay: str = "1 second") -> DataFrame:
+    """(hour, value) pairs of a streaming archive, each emitted once when its hour is final."""
+    events = stream_valid_events(archive, behavior, ("user_id", "ts"), delay)
+    return events.groupBy(F.window("ts", "1 hour"), value.alias("v")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def count_hourly_pairs(batch: DataFrame) -> DataFrame:
+    """Distinct values per hour from the final pairs of a micro-batch."""
+    uv = batch.groupBy("window").agg(F.count(F.lit(1)).cast("bigint").alias("uv"))
+    return uv.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "uv")
+
+
 def _hourly_distinct(spark, name, data_dir, max_files, behavior, value) -> DataFrame:
     """Distinct values per hour: (hour, value) pairs are final at the hour's end and counted then."""
     replay = _replay(spark, name, data_dir, max_files)
 
     def start(s):
-        events = stream_valid_events(s["topic"], behavior, ("user_id", "ts"), "1 second")
-        pairs = events.groupBy(F.window("ts", "1 hour"), value.alias("v")).agg(F.count(F.lit(1)).alias("_n"))
-
-        def finish(batch, _):
-            uv = batch.groupBy("window").agg(F.count(F.lit(1)).cast("bigint").alias("uv"))
-            return {"out": uv.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "uv")}
-
-        return per_batch(pairs, replay.base, finish, replay.checkpoint)
+        pairs = hourly_pairs_stream(s["topic"], behavior, value)
+        return per_batch(pairs, replay.base, lambda b, _: {"out": count_hourly_pairs(b)}, replay.checkpoint)
 
     replay.run_to_end(start)
     return before_end(read_batches(spark, replay.path("out"), "window_start timestamp, window_end timestamp, uv bigint"))
@@ -128,10 +134,7 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
     pairs_path = replay.path("slots")
 
     def start(s):
-        events = stream_valid_events(s["topic"], None, ("user_id", "ts"), "1 second")
-        pairs = events.groupBy(F.window("ts", "1 hour"), bitmap_slot(F.col("user_id")).alias("slot")).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
+        pairs = hourly_pairs_stream(s["topic"], None, bitmap_slot(F.col("user_id"))).withColumnRenamed("v", "slot")
 
         def finish(batch, batch_id):
             touched = batch.select(
@@ -155,16 +158,21 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
     return before_end(latest_by_key(table, ["window_start"]))
 
 
+def item_view_counts_stream(archive: DataFrame, size="1 hour", slide="5 minutes", delay: str = "1 second") -> DataFrame:
+    """Views per item and sliding window of a streaming archive, each window final once emitted."""
+    # The de-duplication already set the watermark on ts, so the windows are
+    # Spark's own sliding windows over ts (12 per view).
+    views = stream_valid_events(archive, "pv", ("item_id", "ts"), delay)
+    counts = views.groupBy(F.window("ts", size, slide), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "item_id", "view_count")
+
+
 def stream_hot_items(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Top 3 viewed items per sliding hour from the topic as a stream, each window emitted once."""
     replay = _replay(spark, "stream-hot-items", data_dir, max_files)
 
     def start(s):
-        # The de-duplication already set the watermark on ts, so the windows are
-        # Spark's own sliding windows over ts (12 per view).
-        views = stream_valid_events(s["topic"], "pv", ("item_id", "ts"), "1 second")
-        counts = views.groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
-        counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "item_id", "view_count")
+        counts = item_view_counts_stream(s["topic"])
         return per_batch(counts, replay.base, lambda b, _: {"out": rank_per_window(b, "item_id", "view_count", 3)}, replay.checkpoint)
 
     replay.run_to_end(start)

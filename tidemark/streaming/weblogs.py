@@ -27,7 +27,8 @@ def log_source(data_dir: str, max_files: int | None = None) -> Source:
     return table_source(data_dir, "access_log", LOG_SCHEMA, END_LINE, max_files)
 
 
-def _url_counts(lines: DataFrame) -> DataFrame:
+def url_counts_stream(lines: DataFrame) -> DataFrame:
+    """Requests per URL and sliding window of a stream of log lines."""
     return stream_sliding_counts(requests(lines), ["url"], "10 minutes", "5 seconds", LATENESS, "view_count")
 
 
@@ -36,7 +37,7 @@ def stream_hot_urls(spark: SparkSession, data_dir: str, max_files: int | None =
     replay = Replay(spark, "stream-hot-urls", {"logs": log_source(data_dir, max_files)})
 
     def start(s):
-        counts = _url_counts(s["logs"])
+        counts = url_counts_stream(s["logs"])
         return per_batch(counts, replay.base, lambda b, _: {"out": rank_per_window(b, "url", "view_count", 5)}, replay.checkpoint)
 
     replay.run_to_end(start)
@@ -48,7 +49,7 @@ def stream_url_counts_upsert(spark: SparkSession, data_dir: str, max_files: int
     replay = Replay(spark, "stream-url-counts", {"logs": log_source(data_dir, max_files)})
 
     def start(s):
-        return per_batch(_url_counts(s["logs"]), replay.base, lambda b, _: {"table": b}, replay.checkpoint, mode="update")
+        return per_batch(url_counts_stream(s["logs"]), replay.base, lambda b, _: {"table": b}, replay.checkpoint, mode="update")
 
     replay.run_to_end(start)
     schema = "window_start timestamp, window_end timestamp, url string, view_count bigint"
