@@ -38,6 +38,12 @@ def test_boundary_cases(spark, text, bursts, trailing, pairs):
     assert got_p == pairs
 
 
+def test_bursts_without_deadline_are_trailing_runs(spark):
+    df = _events(spark, "f0 f3 f4")
+    got = [(_secs(r.first_fail_ts), _secs(r.last_fail_ts), r.fail_count) for r in login_fail_bursts_of(df, within=None).collect()]
+    assert got == [(0, 4, 3)]
+
+
 def test_messages(spark):
     b = login_fail_bursts_of(_events(spark, "f0 f1 f2")).first()
     assert b.message == "retry times is 3 in 2 seconds"

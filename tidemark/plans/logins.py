@@ -42,8 +42,14 @@ def _burst_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def login_fail_bursts_of(raw: DataFrame, within: int = 2, min_fails: int = 2) -> DataFrame:
-    """``user_id, first_fail_ts, last_fail_ts, fail_count, message`` per reported burst."""
+def login_fail_bursts_of(raw: DataFrame, within: int | None = 2, min_fails: int = 2) -> DataFrame:
+    """``user_id, first_fail_ts, last_fail_ts, fail_count, message`` per reported burst.
+
+    With ``within=None`` a burst has no deadline: it is the run of failures after
+    each user's last success (see :func:`login_trailing_fails_of`).
+    """
+    if within is None:
+        return login_trailing_fails_of(raw, min_fails)
     return _burst_rows(fail_bursts(compact_logins(login_kinds(raw)), within, min_fails))
 
 

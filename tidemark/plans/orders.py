@@ -83,7 +83,7 @@ def order_lifecycle_of(raw: DataFrame, receipts: DataFrame, timeout: int = TIMEO
     rec = receipts.select(F.trim("tx_id").alias("tx"), F.col("ts_s").alias("r_s"))
     paid = c.where(F.col("pay_tx").isNotNull()).select("order_id", "ts_s", "pay_s", "pay_tx").distinct()
     found = earliest_within(paid, rec, "pay_tx", "tx", "pay_s", "r_s", tolerance, "receipt_s")
-    joined = c.join(found, ["order_id", "ts_s", "pay_s", "pay_tx"], "left")
+    joined = c.join(found.hint("shuffle_merge"), ["order_id", "ts_s", "pay_s", "pay_tx"], "left")
     rows = joined.select(
         "order_id",
         F.timestamp_seconds("ts_s").alias("create_ts"),
