@@ -39,17 +39,40 @@ class Source:
     glob: str | None = None
     max_files: int | None = None
     end_row: tuple | None = None
+    text_layout: str | None = None
 
     def _replace_end(self, end_row):
-        return Source(self.path, self.schema, self.glob, self.max_files, end_row)
+        return Source(self.path, self.schema, self.glob, self.max_files, end_row, self.text_layout)
 
-    def read(self, spark: SparkSession, control: str | None) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
+    def _read_text(self, spark: SparkSession) -> DataFrame:
+        """Lines of the text files of a folder as ``log_file, line``.
+
+        ``text_layout="files"``: files at any depth, named by their path in the
+        folder; ``"partitioned"``: ``log_file=<name>`` sub-folders.
+        """
+        reader = spark.readStream.format("text")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        data = reader.parquet(self.path)
+        if self.text_layout == "files":
+            lines = reader.option("recursiveFileLookup", "true").load(self.path)
+            root = self.path.rstrip("/")
+            lines = lines.withColumn("log_file", F.regexp_extract(F.input_file_name(), r"\Q" + root + r"\E/(.*)$", 1))
+        elif self.text_layout == "partitioned":
+            lines = reader.load(self.path)
+        else:
+            raise ValueError(f"unknown text layout {self.text_layout!r}")
+        return lines.select("log_file", F.col("value").alias("line"))
+
+    def read(self, spark: SparkSession, control: str | None) -> DataFrame:
+        if self.text_layout:
+            data = self._read_text(spark)
+        else:
+            reader = spark.readStream.schema(self.schema)
+            if self.glob:
+                reader = reader.option("pathGlobFilter", self.glob)
+            if self.max_files:
+                reader = reader.option("maxFilesPerTrigger", self.max_files)
+            data = reader.parquet(self.path)
         if control is None:
             return data
         return data.unionByName(spark.readStream.schema(self.schema).parquet(control))

@@ -24,17 +24,26 @@ LATENESS = "61 seconds"  # 1 s of disorder plus 60 s of allowed lateness
 
 
 def log_source(data_dir: str, max_files: int | None = None) -> Source:
+    """The stored access-log table (``log_file, line``) read as a stream."""
     return table_source(data_dir, "access_log", LOG_SCHEMA, END_LINE, max_files)
 
 
+def log_folder_source(folder: str, layout: str = "files", max_files: int | None = None) -> Source:
+    """A folder of access-log text files read as a stream, new files as they appear."""
+    return Source(folder, LOG_SCHEMA, None, max_files, END_LINE, text_layout=layout)
+
+
 def url_counts_stream(lines: DataFrame) -> DataFrame:
     """Requests per URL and sliding window of a stream of log lines."""
     return stream_sliding_counts(requests(lines), ["url"], "10 minutes", "5 seconds", LATENESS, "view_count")
 
 
-def stream_hot_urls(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Top 5 URLs per 10-minute window sliding by 5 seconds, each final ranking emitted once."""
-    replay = Replay(spark, "stream-hot-urls", {"logs": log_source(data_dir, max_files)})
+def stream_hot_urls(spark: SparkSession, data_dir: str, max_files: int | None = None, source: Source | None = None) -> DataFrame:
+    """Top 5 URLs per 10-minute window sliding by 5 seconds, each final ranking emitted once.
+
+    Reads the stored log table of ``data_dir``, or ``source`` (e.g. a log folder).
+    """
+    replay = Replay(spark, "stream-hot-urls", {"logs": source or log_source(data_dir, max_files)})
 
     def start(s):
         counts = url_counts_stream(s["logs"])
@@ -44,9 +53,9 @@ def stream_hot_urls(spark: SparkSession, data_dir: str, max_files: int | None =
     return before_end(read_batches(spark, replay.path("out"), "window_end timestamp, rank int, url string, view_count bigint"))
 
 
-def stream_url_counts_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_url_counts_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None, source: Source | None = None) -> DataFrame:
     """Per-window URL counts, revised by late lines within the lateness, upserted into a keyed table."""
-    replay = Replay(spark, "stream-url-counts", {"logs": log_source(data_dir, max_files)})
+    replay = Replay(spark, "stream-url-counts", {"logs": source or log_source(data_dir, max_files)})
 
     def start(s):
         return per_batch(url_counts_stream(s["logs"]), replay.base, lambda b, _: {"table": b}, replay.checkpoint, mode="update")
@@ -57,7 +66,7 @@ def stream_url_counts_upsert(spark: SparkSession, data_dir: str, max_files: int
     return before_end(latest_by_key(table, ["window_end", "url"]))
 
 
-def late_url_rows(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def late_url_rows(spark: SparkSession, data_dir: str, max_files: int | None = None, source: Source | None = None) -> DataFrame:
     """Request lines that arrive too late for the hot-URL job: their time is more than
     61 seconds behind the newest request time of the earlier micro-batches.
 
@@ -65,7 +74,7 @@ def late_url_rows(spark: SparkSession, data_dir: str, max_files: int | None = No
     batch), so each micro-batch compares its lines with the state left by the
     previous one, and a re-run batch gives the same answer.
     """
-    replay = Replay(spark, "late-url-rows", {"logs": log_source(data_dir, max_files)._replace_end(None)})
+    replay = Replay(spark, "late-url-rows", {"logs": (source or log_source(data_dir, max_files))._replace_end(None)})
     newest = replay.path("newest")
 
     def start(s):
@@ -98,19 +107,8 @@ def ingest_log_folder(
     ``layout="partitioned"`` it holds ``log_file=<name>`` sub-folders, which name
     each line's file.
     """
-    replay = Replay(spark, "ingest-access-log", {}, base=base or "")
-    reader = spark.readStream.format("text")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if layout == "files":
-        lines = reader.option("recursiveFileLookup", "true").load(folder)
-        root = folder.rstrip("/")
-        lines = lines.withColumn("log_file", F.regexp_extract(F.input_file_name(), r"\Q" + root + r"\E/(.*)$", 1))
-    elif layout == "partitioned":
-        lines = reader.load(folder)
-    else:
-        raise ValueError(f"unknown layout {layout!r}")
-    lines = lines.select("log_file", F.col("value").alias("line"))
+    replay = Replay(spark, "ingest-access-log", {"logs": log_folder_source(folder, layout, max_files)._replace_end(None)}, base=base or "")
+    lines = replay.streams()["logs"]
 
     def finish(batch, _):
         c = classify_access_log(batch)
@@ -119,7 +117,7 @@ def ingest_log_folder(
             "quarantine": c.where(F.col("reason").isNotNull()).select("log_file", "line", "reason"),
         }
 
-    replay.run(lambda _: per_batch(lines, replay.base, finish, replay.checkpoint))
+    replay.run(lambda s: per_batch(s["logs"], replay.base, finish, replay.checkpoint))
     table = read_batches(spark, replay.path("table"), "log_file string, ip string, ts timestamp, method string, url string")
     quarantine = read_batches(spark, replay.path("quarantine"), "log_file string, line string, reason string")
     return table, quarantine
