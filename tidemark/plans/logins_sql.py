@@ -29,7 +29,7 @@ LOGIN_FAIL_BURSTS_SQL = _ORDERED + """
             (SELECT max(y.r) FROM rows y, rows f
              WHERE f.user_id = b.user_id AND f.r = b.a AND y.user_id = b.user_id AND y.r >= b.a AND y.ts_s <= f.ts_s + 2)))
     FROM bursts b WHERE b.a IS NOT NULL
-), judged AS (
+), classified AS (
     SELECT b.user_id, f.ts_s AS first_s,
            (SELECT count(*) FROM rows s WHERE s.user_id = b.user_id AND NOT s.is_fail AND s.r > b.a AND s.ts_s <= f.ts_s + 2) AS successes,
            (SELECT count(*) FROM rows x WHERE x.user_id = b.user_id AND x.is_fail AND x.r >= b.a AND x.ts_s <= f.ts_s + 2) AS fails,
@@ -38,7 +38,7 @@ LOGIN_FAIL_BURSTS_SQL = _ORDERED + """
 )
 SELECT user_id, make_timestamp(first_s * 1000000) AS first_fail_ts, make_timestamp(last_s * 1000000) AS last_fail_ts,
        fails AS fail_count, 'retry times is ' || fails || ' in 2 seconds' AS message
-FROM judged WHERE successes = 0 AND fails >= 2
+FROM classified WHERE successes = 0 AND fails >= 2
 """
 
 LOGIN_TRAILING_FAILS_SQL = """

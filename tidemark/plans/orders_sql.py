@@ -10,7 +10,7 @@ WITH ev AS (
     SELECT c.order_id, c.ts_s,
            (SELECT min(p.ts_s) FROM ev p WHERE p.order_id = c.order_id AND p.kind = 'pay' AND p.ts_s >= c.ts_s) AS pay_s
     FROM creates c
-), judged AS (
+), classified AS (
     SELECT order_id, ts_s, CASE WHEN pay_s < ts_s + 900 THEN pay_s END AS pay_s,
            CASE WHEN pay_s < ts_s + 900 THEN 'success' ELSE 'timeout' END AS status
     FROM first_pay
@@ -18,18 +18,18 @@ WITH ev AS (
 """
 
 ORDER_PAYMENT_STATUS_SQL = _STATUS + """
-SELECT order_id, make_timestamp(ts_s * 1000000) AS create_ts, make_timestamp(pay_s * 1000000) AS pay_ts, status FROM judged
+SELECT order_id, make_timestamp(ts_s * 1000000) AS create_ts, make_timestamp(pay_s * 1000000) AS pay_ts, status FROM classified
 """
 
 ORDER_TIMEOUTS_SQL = _STATUS + """
 SELECT order_id, make_timestamp(ts_s * 1000000) AS create_ts, make_timestamp((ts_s + 900) * 1000000) AS deadline_ts
-FROM judged WHERE status = 'timeout'
+FROM classified WHERE status = 'timeout'
 """
 
 ORDER_LIFECYCLE_SQL = _STATUS + """
 , with_tx AS (
     SELECT j.*, (SELECT min(p.tx) FROM ev p WHERE p.order_id = j.order_id AND p.kind = 'pay' AND p.ts_s = j.pay_s) AS tx
-    FROM judged j
+    FROM classified j
 ), with_receipt AS (
     SELECT w.*, (SELECT min(r.ts_s) FROM pay_receipts r
                  WHERE trim(r.tx_id, ' ') = w.tx AND r.ts_s BETWEEN w.pay_s - 5 AND w.pay_s + 5) AS receipt_s

@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.session import read_table, run_dir
 from tidemark.sources.delimited import LOGIN_COLUMNS, ORDER_COLUMNS, parse_login_lines, parse_order_lines, render_lines

@@ -134,7 +134,7 @@ WITH msg AS (
            f4 AS b,
            CASE WHEN regexp_full_match(f5, '-?[0-9]+') THEN TRY_CAST(f5 AS BIGINT) END AS e
     FROM fields
-), judged AS (
+), classified AS (
     SELECT *, CASE WHEN value IS NULL THEN 'null_value'
                    WHEN nf < 5 THEN 'too_few_fields'
                    WHEN u IS NULL OR i IS NULL OR c IS NULL OR e IS NULL OR b = '' THEN 'bad_field' END AS error
@@ -147,7 +147,7 @@ SELECT kafka_partition, kafka_offset, kafka_ts,
        CASE WHEN error IS NULL THEN b END AS behavior,
        CASE WHEN error IS NULL THEN make_timestamp(e * 1000000) END AS ts,
        error
-FROM judged
+FROM classified
 """
 
 INVALID_MESSAGE_COUNTS_SQL = """

@@ -4,7 +4,7 @@
 ACCESS_LOG_LINES_SQL = """
 WITH parts AS (
     SELECT log_file, line, string_split(line, ' ') AS p FROM access_log
-), judged AS (
+), classified AS (
     SELECT log_file, line, p,
            CASE WHEN regexp_full_match(p[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
                 THEN try_strptime(p[4], '%d/%m/%Y:%H:%M:%S') END AS ts
@@ -14,7 +14,7 @@ WITH parts AS (
            CASE WHEN len(p) < 7 THEN 'too_few_fields'
                 WHEN ts IS NULL THEN 'bad_time'
                 WHEN p[6] = '' OR p[7] = '' THEN 'empty_field' END AS reason
-    FROM judged
+    FROM classified
 )
 """
 
