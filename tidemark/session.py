@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        if not sc.master.startswith("local"):
+        if not re.match(r"local(\[|$)", sc.master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         path = sc.getCheckpointDir()
@@ -54,21 +55,17 @@ def shared_dir(spark: SparkSession) -> str:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package's code available to the session's Python workers.
+def add_package(spark: SparkSession) -> None:
+    """Put this package on the import path of the session's Python workers.
 
-    Operators that run Python in tasks (Arrow batch scans, keyed state) call it.
-    The package's functions and classes are pickled by value, so a worker needs
-    nothing installed beyond PySpark, numpy and pandas; the package is also added
-    to the context as ``--py-files`` would. Done once per process and context.
+    A worker then needs nothing installed beyond PySpark and its Arrow
+    dependencies, and what a module keeps (caches, loaded models) lasts as long as
+    the worker does. Done once per application.
     """
     import zipfile
 
-    from pyspark import cloudpickle
-
     import tidemark
 
-    cloudpickle.register_pickle_by_value(tidemark)
     sc = spark.sparkContext
     key = f"{sc.applicationId}"
     if key in _SHIPPED:
@@ -85,15 +82,39 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Like :func:`add_package`, for workers of keyed streaming state.
+
+    Those workers do not read the session's added files, so the package's functions
+    and classes are also pickled by value.
+    """
+    from pyspark import cloudpickle
+
+    import tidemark
+
+    cloudpickle.register_pickle_by_value(tidemark)
+    add_package(spark)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
-    base = shared_dir(spark).rstrip("/")
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a step's rows as Parquet in a run's folder and read them back.
+
+    It cuts the lineage: later steps read the table, and a lost executor costs only
+    the tasks that it ran.
+    """
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one table of a data folder: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
