@@ -1,16 +1,19 @@
 """A toxicity score for documents: boosted trees over insults and how they are put.
 
-The lexicon is learned first: words that labelled toxic documents use far more often
-than others. A text's features are how dense its words are in the text, how many stand
-near a second-person word, how many are hidden by look-alike characters, and its rates
-of capitals, punctuation and disguised words. Isotonic calibration turns the trees'
-scores into probabilities.
+The lexicon is learned first, from labelled documents: words, and beginnings of words
+for languages that build them from stems, which toxic documents use far more often than
+others. Each has a weight, the logarithm of how many times more often. A text's
+features are how dense such words are in it, how strong, how many stand near a
+second-person word or are hidden by look-alike characters, and its rates of capitals,
+punctuation and disguised words. Isotonic calibration turns the trees' scores into
+probabilities.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +25,14 @@ from tidemark.llm.labelled import MAX_LABELLED, held_out, training_texts
 from tidemark.session import add_package
 
 TOXIC_FROM = 0.3
-MAX_TERMS = 500
-#: A word joins the lexicon if its log-likelihood ratio between toxic and other documents
-#: is above this: about one chance in ten million for a word that does not differ.
+#: The most terms of toxic documents that are compared with the others, commonest first.
+MAX_TERMS = 20_000
+#: A term joins the lexicon if its log-likelihood ratio between toxic and other documents
+#: is above this: about one chance in ten million for a term that does not differ.
 MIN_RATIO = 28.0
+MIN_STEM = 5
+MAX_STEM = 10
+STRONG = 2.0
 NEAR_WORDS = 5
 SECOND_PERSON = frozenset(w.encode() for w in "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos ti tú usted ustedes vosotros".split())
 
@@ -35,7 +42,7 @@ _TO_SPACE = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 _LOOKALIKE = bytes.maketrans(b"013457@$!", b"oieastasi")
 _DISGUISED = re.compile(rb"[A-Za-z][0-9@$!*][A-Za-z]")
 _CAPITALS = re.compile(rb"[A-Z]")
-N_FEATURES = 9
+N_FEATURES = 11
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -43,7 +50,29 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().translate(_TO_SPACE).split()
 
 
-def features(texts: list[bytes], lexicon: frozenset[bytes]) -> np.ndarray:
+def terms_of(word: bytes) -> list[bytes]:
+    """The word, marked by a space at its end, and its beginnings, longest first."""
+    return [word + b" ", *(word[:k] for k in range(min(len(word) - 1, MAX_STEM), MIN_STEM - 1, -1))]
+
+
+class Lexicon(dict):
+    """Weights of words; that of a new word is its longest term's, 0 without one."""
+
+    def __init__(self, terms: dict[bytes, float]):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = weight = next((self.terms[t] for t in terms_of(word) if t in self.terms), 0.0)
+        return weight
+
+    def __reduce__(self):
+        return Lexicon, (self.terms,)
+
+
+def features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     """One row per text; zeros for an empty one."""
     rows = np.zeros((len(texts), N_FEATURES))
     for i, text in enumerate(texts):
@@ -51,56 +80,60 @@ def features(texts: list[bytes], lexicon: frozenset[bytes]) -> np.ndarray:
         if not words:
             continue
         n, hidden = len(words), 0
-        disguised = len(_DISGUISED.findall(text))
-        found = lexicon.intersection(words)
-        at = [k for k, w in enumerate(words) if w in found] if found else []
+        weights = list(map(lexicon.__getitem__, words))
+        at = [k for k, w in enumerate(weights) if w > STRONG] if max(weights) > STRONG else []
         near = sum(not SECOND_PERSON.isdisjoint(words[max(0, k - NEAR_WORDS) : k + NEAR_WORDS + 1]) for k in at)
+        disguised = len(_DISGUISED.findall(text))
         if disguised:
-            hidden = sum(w in lexicon for w in words_of(text.lower().translate(_LOOKALIKE))) - len(at)
-        spaces = text.count(b" ")
+            hidden = sum(lexicon[w] > STRONG for w in words_of(text.lower().translate(_LOOKALIKE))) - len(at)
         marks = len(text) - len(text.translate(None, _MARKS))
         capitals = len(_CAPITALS.findall(text))
-        rows[i] = len(at) / n, len(at), len(found), near / n, max(0, hidden), disguised / n, capitals / len(text), marks / len(text), np.log1p(spaces)
+        rows[i] = (len(at) / n, len(at), len({words[k] for k in at}), max(weights), sum(weights) / n, near / n, max(0, hidden),
+                   disguised / n, capitals / len(text), marks / len(text), np.log(n))
     return rows
 
 
-def learn_lexicon(texts: DataFrame, most: int = MAX_TERMS) -> frozenset[bytes]:
-    """At most ``most`` words that set toxic documents apart, from ``text, label``.
-
-    A word of a passage that was copied into several toxic documents also stands out,
-    but always between the same neighbours; such words are left out.
-    """
+def _count(texts: DataFrame, terms_in: Callable[[set[bytes]], set[bytes]]) -> DataFrame:
+    """``term, n``: in how many of the sample's ``texts`` each term occurs."""
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = list(set(words_of((text or "").encode("utf-8", "replace"))))
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([label] * len(words), pa.float64())], names=["word", "label"])
-
-    toxic, others = texts.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0.0))).first()
-    if not toxic or not others:
-        return frozenset()
-    counts = texts.select("text", "label").mapInArrow(distinct_words, "word binary, label double").groupBy("word").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
-    share = toxic / (toxic + others)
-    part = lambda x, expected: F.when(x > 0, x * F.log(x / expected)).otherwise(0.0)
-    seen = F.col("a") + F.col("b")
-    ratio = 2 * (part(F.col("a"), seen * share) + part(F.col("b"), seen * (1 - share)))
-    top = counts.where((ratio >= MIN_RATIO) & (F.col("a") > seen * share)).orderBy(ratio.desc(), "word").limit(most)
-    found = frozenset(bytes(r["word"]) for r in top.collect())
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                words = words_of((text or "").encode("utf-8", "replace"))
-                at = [i for i, w in enumerate(words) if w in found]
-                yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in at], pa.binary()), pa.array([b" ".join(words[max(0, i - 1) : i + 2]) for i in at], pa.binary())], names=["word", "place"])
+                counts.update(terms_in(set(words_of((text or "").encode("utf-8", "replace")))))
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["term", "n"])
+
+    return texts.select("text").mapInArrow(run, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
-    among = texts.where("label = 1").select("text").mapInArrow(places, "word binary, place binary").groupBy("word")
-    varied = among.agg(F.count("*").alias("n"), F.count_distinct("place").alias("places")).where("2 * places > n")
-    return frozenset(bytes(r["word"]) for r in varied.collect())
 
+def learn_lexicon(texts: DataFrame, most: int = MAX_TERMS) -> Lexicon:
+    """Weights of the terms that set toxic documents apart, from a sample ``text, label``.
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> tuple[frozenset[bytes], Trees, Steps]:
+    A word that begins like a toxic term but is no more common in toxic documents than
+    elsewhere gets its own, lower weight.
+    """
+    n_of = {bool(r["label"]): r["count"] for r in texts.groupBy("label").count().collect()}
+    toxic, other = n_of.get(True, 0), n_of.get(False, 0)
+    if not toxic or not other:
+        return Lexicon({})
+    pairs = lambda df: {bytes(r["term"]): r["n"] for r in df.collect()}
+    every = lambda words: {t for w in words for t in terms_of(w)}
+    a = pairs(_count(texts.where("label = 1"), every).where("n >= 5").orderBy(F.desc("n"), "term").limit(most))
+    b = pairs(_count(texts.where("label = 0"), lambda words: every(words) & a.keys()))
+    weight = lambda x, y: float(np.log((x + 0.5) / (toxic + 1) * (other + 1) / (y + 0.5)))
+
+    def ratio(x: int, y: int) -> float:
+        expected = (x + y) * toxic / (toxic + other)
+        return 2 * (x * np.log(x / expected) + (y * np.log(y / (x + y - expected)) if y else 0)) if x > expected else 0.0
+
+    found = {t: weight(n, b.get(t, 0)) for t, n in a.items() if ratio(n, b.get(t, 0)) >= MIN_RATIO}
+    alike = lambda words: {w + b" " for w in words if not found.keys().isdisjoint(terms_of(w))}
+    x = pairs(_count(texts.where("label = 1"), alike).limit(most))
+    y = pairs(_count(texts.where("label = 0"), alike).where("n >= 3").orderBy(F.desc("n"), "term").limit(most))
+    return Lexicon({t: weight(x.get(t, 0), n) for t, n in y.items()} | found)
+
+
+def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> tuple[Lexicon, Trees, Steps]:
     """Learn lexicon, trees and calibration from at most ``most`` labelled documents."""
     add_package(docs.sparkSession)
     texts = training_texts(docs, labels, "toxic", most).persist()
@@ -117,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> tuple[f
     return lexicon, fit_trees(x, y), fit_isotonic(out_of_fold(x, y), y)
 
 
-def score(docs: DataFrame, model: tuple[frozenset[bytes], Trees, Steps]) -> DataFrame:
+def score(docs: DataFrame, model: tuple[Lexicon, Trees, Steps]) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
     ``score`` is the calibrated probability that the text is toxic; null and empty
