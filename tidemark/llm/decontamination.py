@@ -27,15 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import free_name
-from tidemark.session import add_package
+from tidemark.session import add_package, run_dir, write_table
 
 MAX_EDITS = 0.2
 #: Items sent to the tasks at once; more are searched for in further passes.
 BLOCK_ITEMS = 5_000
 CHUNK_BYTES = 1 << 21
-WALKS = 8
-TABLES = 6
-SAMPLED = 3
+WALKS = 5
+TABLES = 10
+SAMPLED = 4
+#: A window is tried at every second word from this size on, at every third from twice it.
+STRIDE = 20
 #: Items whose sizes differ by less than this factor share a window size.
 SIZE_STEP = 1.12
 
@@ -120,6 +122,7 @@ class Benchmark:
         self.shift = np.uint64(64 - max(16, int(len(runs) * 64).bit_length()))
         self.has_run = np.zeros(1 << int(np.uint64(64) - self.shift), bool)
         self.has_run[runs >> self.shift] = True
+        self.runs = np.unique(runs)
         self.sizes = []
         lengths, first = np.array([len(w) for w in self.words], np.int64), 0
         everything = np.concatenate(self.words) if hashed else runs
@@ -140,16 +143,20 @@ class Benchmark:
         words, starts, ends = word_hashes(b"\n".join(texts))
         if len(words) < 3:
             return []
-        hit = self.has_run[runs_of_three(words) >> self.shift]
+        runs = runs_of_three(words)
+        hit = self.has_run[runs >> self.shift]
+        maybe = np.flatnonzero(hit)
+        hit[maybe] = self.runs[np.minimum(np.searchsorted(self.runs, runs[maybe]), len(self.runs) - 1)] == runs[maybe]
         if not hit.any():
             return []
         text_ends = np.cumsum([len(t) + 1 for t in texts])
         last_word = np.searchsorted(starts, text_ends)  # of each text, exclusive
-        so_far = np.concatenate(([0], np.cumsum(hit), [hit.sum()] * 2))
+        so_far = np.concatenate(([0], np.cumsum(hit), [hit.sum()] * 2))  # by word
         found: dict[tuple[int, int], list[int]] = {}
         for size in self.sizes:
-            runs = so_far[np.minimum(np.arange(len(words)) + size.window - 2, len(hit))] - so_far[: len(words)]
-            at = np.flatnonzero(runs >= size.least_runs)
+            held = so_far[np.minimum(np.arange(len(words)) + size.window - 2, len(hit))] - so_far[: len(words)]
+            at = np.flatnonzero(held >= size.least_runs)
+            at = at[at % (1 + size.window // STRIDE) == 0]
             text = np.searchsorted(last_word, at, side="right")
             keys = sketch(words, at, np.minimum(size.window, last_word[text] - at), size.steps)
             for key, known, items in zip(keys, size.keys, size.items):
@@ -217,4 +224,5 @@ def find_items(docs: DataFrame, items: DataFrame, block: int = BLOCK_ITEMS) -> D
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without ``doc_id`` stay."""
     found = find_items(docs, items).select(F.col("doc_id").alias(at := free_name(docs, "found_id"))).distinct()
+    found = write_table(found, run_dir(docs.sparkSession, "decontamination"), "found")
     return docs.join(found, F.col("doc_id") == F.col(at), "left_anti")

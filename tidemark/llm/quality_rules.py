@@ -142,17 +142,18 @@ def allowed_levels(labelled: DataFrame, max_false_rejection: float, risk: float)
     return tests.crossJoin(F.broadcast(strata)).where(p * F.col("strata") <= risk).groupBy("stratum").agg(F.max("level").alias("allowed"))
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame, into: str = "quality", stratum: str = "lang", max_false_rejection: float = 0.02, risk: float = 0.05) -> DataFrame:
+def apply_rules(docs: DataFrame, labels: DataFrame, into: str = "quality", stratum: str = "lang", max_false_rejection: float = 0.02, risk: float = 0.05, keep_text: bool = True) -> DataFrame:
     """Add a struct column ``into``: the counts, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``doc_id``, ``text`` and the stratum's column; ``labels`` holds
     ``doc_id, quality``, 1 for good documents. All rows and columns of ``docs`` come
     back, repeated ones as often as they come; a null stratum counts as one of its
     own with the empty one. The measured documents are written once to the shared
-    folder, so that the text is read and counted a single time.
+    folder, so that the text is read and counted a single time. Without ``keep_text``,
+    the text is left out of it and of the result.
     """
     folder = run_dir(docs.sparkSession, "quality-rules")
-    measured = write_table(measure(docs, into), folder, "measured")
+    measured = write_table(measure(docs, into).drop(*[] if keep_text else ["text"]), folder, "measured")
     counts = F.col(into)
     measured = measured.withColumn(into, counts.withField("base_failed", base_failed(counts)).withField("level", failing_level(counts)))
     key = F.coalesce(F.col(stratum).cast("string"), F.lit(""))

@@ -120,5 +120,8 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     Of repeated rows of this ``doc_id``, one stays. Rows without a ``doc_id`` go.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias(at := free_name(docs, "kept_id"))).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col(at), "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicates(docs)
+    kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(at := free_name(docs, "kept_id"))).agg(F.count("*").alias("rows"))
+    kept = write_table(kept, run_dir(docs.sparkSession, "simhash"), "kept")
+    first = docs.join(kept, F.col("doc_id") == F.col(at), "left_semi")
+    return first if kept.where("rows > 1").isEmpty() else first.dropDuplicates(["doc_id"])
