@@ -12,7 +12,7 @@ numpy places all data bytes at once. The block carries its table from rank to id
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,10 @@ from tidemark.llm.tokenizers import encoder, read_tokenizer
 from tidemark.session import add_package
 
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 500_000
+#: Words that a worker keeps encoded, some 200 bytes each.
+CACHED_WORDS = 1_200_000
+#: Stands between words that are encoded together.
+MARK = "\x01"
 END_ID = 2
 
 #: The lengths of the four ranks of each control byte, two bits a rank, lowest first.
@@ -40,11 +43,16 @@ _WORDS_OF: list[int] = []
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The rank table, control bytes and data bytes of some unsigned 32-bit ids."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < 1 << 24:
+        counts = np.bincount(ids)
+        values, places = np.flatnonzero(counts), ids
+        counts = counts[values]
+    else:
+        values, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(values), "<u4")
-    rank_of[order] = np.arange(len(values))
-    ranks = rank_of[inverse]
+    rank_of = np.zeros(int(places.max(initial=0)) + 1, "<u4")
+    rank_of[values[order] if places is ids else order] = np.arange(len(values))
+    ranks = rank_of[places]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     four = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     four[: len(ranks)] = extra
@@ -61,6 +69,20 @@ def unpack(id_table: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(id_table, "<u4")[ranks.view("<u4").reshape(-1)]
 
 
+def encode_each(words: list[bytes], encode: Callable[[list[str]], list]) -> Iterator[bytes]:
+    """The ids of each word. Many are encoded as one text, with a mark between them."""
+    mark, texts = encode([MARK])[0], [w.decode("utf-8", "replace") for w in words]
+    for at in range(0, len(texts), 100):
+        group = texts[at : at + 100]
+        ids = np.array(encode([f" {MARK} ".join(group)])[0], "<u4")
+        cuts = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(cuts) == len(group) - 1:
+            data, ends = ids.tobytes(), (cuts * 4).tolist()
+            yield from (data[a:b] for a, b in zip([0, *(c + 4 for c in ends)], [*ends, len(data)]))
+        else:  # a word holds the mark
+            yield from (np.array(x, "<u4").tobytes() for x in encode(group))
+
+
 def encode_words(texts: list[bytes], kind: str, data: bytes) -> Iterator[bytes]:
     """Each text's ids as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
@@ -68,14 +90,16 @@ def encode_words(texts: list[bytes], kind: str, data: bytes) -> Iterator[bytes]:
     encoded once and kept for the worker's next texts.
     """
     encode = encoder(kind, data)
-    if _WORDS_OF != [id(encode)] or len(_WORDS) > CACHED_WORDS:
+    if _WORDS_OF != [id(encode)]:
         _WORDS.clear()
         _WORDS_OF[:] = [id(encode)]
-    for text in texts:
-        words = text.split()
-        if new := [w for w in set(words) if w not in _WORDS]:
-            _WORDS.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in encode([w.decode("utf-8", "replace") for w in new]))))
-        yield b"".join(map(_WORDS.__getitem__, words))
+    for at in range(0, len(texts), 200):
+        split = [text.split() for text in texts[at : at + 200]]
+        if len(_WORDS) > CACHED_WORDS:
+            _WORDS.clear()
+        new = list(set().union(*split) - _WORDS.keys())
+        _WORDS.update(zip(new, encode_each(new, encode)))
+        yield from (b"".join(map(_WORDS.__getitem__, words)) for words in split)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], kind: str, data: bytes, end_id: int, block_ids: int) -> Iterator[pa.RecordBatch]:
@@ -89,7 +113,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], kind: str, data: bytes, end_id: i
         return pa.RecordBatch.from_pylist([dict(zip(schema.names, (part, block, before, len(ids), docs, lengths, *pack(ids))))], schema=schema)
 
     for batch in batches:
-        texts = (t.as_py() or b"" for t in batch.column(1))
+        texts = [t.as_py() or b"" for t in batch.column(1)]
         for doc_id, ids in zip(batch.column(0).to_pylist(), encode_words(texts, kind, data)):
             docs.append(doc_id)
             lengths.append(len(ids) // 4 + 1)
