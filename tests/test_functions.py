@@ -55,3 +55,31 @@ def test_durations():
     assert to_seconds("10 seconds") == 10
     assert to_micros("500 milliseconds") == 500_000
     assert to_seconds(86400) == 86400
+
+
+def test_a_final_newline_is_no_number_and_extreme_times_are_null(spark):
+    from tidemark.functions.fields import strict_long
+    from tidemark.functions.timefmt import seconds_ts
+
+    df = spark.createDataFrame([("100\n",), ("-9223372036854775808",), ("100",)], "v string")
+    got = df.select(strict_long(F.col("v")).alias("n")).select("n", seconds_ts(F.col("n")).isNull().alias("none")).collect()
+    assert [tuple(r) for r in got] == [(None, True), (-(2**63), True), (100, False)]
+
+
+def test_utc_text_in_the_hour_that_comes_twice(spark):
+    from tidemark.functions.timefmt import utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ts = F.timestamp_seconds(F.lit(1762063200))  # 2025-11-02 06:00 UTC
+        assert spark.range(1).select(utc_text(ts)).first()[0] == "2025-11-02 06:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_the_distinct_estimate_does_not_depend_on_partitions(spark):
+    from tidemark.operators.distinct import sketch_distinct
+
+    rows = spark.range(50_000).select("id", F.lit(0).alias("window_start"), F.lit(1).alias("window_end"))
+    assert len({sketch_distinct(rows.repartition(n), "id").first().uv for n in (1, 3, 7)}) == 1

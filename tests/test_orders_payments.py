@@ -127,3 +127,12 @@ def test_one_to_one_equals_sequential_reference(spark):
                     expected.append((tx, "unmatched_receipt", None, None, f"c{i}", t))
     key = lambda x: tuple("" if v is None else str(v) for v in x)
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_reconciliation_shuffles_its_input_once(spark, sf001):
+    import re
+
+    from tidemark.plans import payments
+
+    plan = payments.reconcile_payments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1

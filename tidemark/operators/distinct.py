@@ -50,8 +50,9 @@ def slot_bitmap_count(
     return chunks.groupBy(*windows).agg(F.sum("_set").cast("bigint").alias(out_col))
 
 
-def sketch_distinct(df: DataFrame, value_col: str, out_col: str = "uv", windows=("window_start", "window_end"), lg_k: int = 14) -> DataFrame:
-    """HyperLogLog estimate of distinct values per window (relative error ~1.6/sqrt(2**lg_k))."""
-    return df.groupBy(*windows).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), lg_k)).cast("bigint").alias(out_col)
-    )
+def sketch_distinct(df: DataFrame, value_col: str, out_col: str = "uv", windows=("window_start", "window_end"), error: float = 0.02) -> DataFrame:
+    """Estimate of distinct values per window, within about ``error`` (relative standard deviation).
+
+    The sketch keeps maxima only, so the estimate does not depend on how rows are partitioned.
+    """
+    return df.groupBy(*windows).agg(F.approx_count_distinct(value_col, error).cast("bigint").alias(out_col))

@@ -98,6 +98,8 @@ def sliding_window_counts(
     size_us, slide_us = to_micros(size), to_micros(slide)
     if size_us <= 0 or slide_us <= 0:
         raise ValueError("size and slide must be positive")
+    if slide_us > size_us:
+        raise ValueError("a slide longer than the window would leave rows uncounted")
     fanout = -(-size_us // slide_us)
     if method == "auto":
         method = "segments" if keys and fanout > 1 else "panes"

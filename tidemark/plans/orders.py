@@ -38,8 +38,9 @@ def order_status_compact(raw: DataFrame, timeout: int = TIMEOUT_SECONDS) -> Data
         # Two pays in one second: the smallest transaction id stands for them.
         F.min(F.when(F.col("kind") == "pay", F.col("tx"))).alias("pay_tx"),
     )
-    ahead = Window.partitionBy("order_id").orderBy("ts_s").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    first_pay = F.first(F.when(F.col("has_pay"), F.struct("ts_s", "pay_tx")), ignorenulls=True).over(ahead)
+    # From the last second backwards, the pay seen last is the next one in time.
+    backwards = Window.partitionBy("order_id").orderBy(F.desc("ts_s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_pay = F.last(F.when(F.col("has_pay"), F.struct("ts_s", "pay_tx")), ignorenulls=True).over(backwards)
     looked = per_second.withColumn("_pay", first_pay).where(F.col("creates") > 0)
     in_time = F.col("_pay.ts_s") < F.col("ts_s") + timeout
     return looked.select(

@@ -18,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import within
 from tidemark.session import read_table
 
 ORDER_TABLE = "order_events"
 RECEIPT_TABLE = "pay_receipts"
 TOLERANCE = 5
 MATCH_WINDOW = 30
+#: Seconds of one id that are compared in one task.
+STRETCH = 3600
 
 RESULT_COLUMNS = ["tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status"]
 
@@ -47,73 +48,82 @@ def _shuffled(df: DataFrame) -> DataFrame:
     return df.hint("shuffle_merge")
 
 
-def _match_condition(p: DataFrame, r: DataFrame, tolerance: int | None):
-    cond = p["tx_id"] == r["tx_id"]
-    if tolerance is not None:
-        cond = cond & within(p["pay_s"], r["receipt_s"], -tolerance, tolerance)
-    return cond
+def _beside(pays: DataFrame, receipts: DataFrame, seconds: int) -> DataFrame:
+    """Every pay and receipt with the rows of the other side at most ``seconds`` away.
+
+    Both sides are shuffled once, together, by transaction id and stretch of time, and
+    put in time order. A row close to the end of a stretch is also shown to the next
+    one, so an id with many rows is spread over tasks. Columns: ``tx_id, side`` (0: pay),
+    ``t, order_id, pay_channel``, ``near`` (a pay's receipts) and ``pays`` (a receipt's
+    number of pays).
+    """
+    rows = pays.select("tx_id", F.lit(0).alias("side"), F.col("pay_s").alias("t"), "order_id", F.lit(None).cast("string").alias("pay_channel"))
+    rows = rows.unionByName(receipts.select("tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"), F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
+    stretch = lambda shift: F.floor((F.col("t") + shift) / STRETCH)
+    rows = rows.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(0), stretch(-seconds), stretch(seconds)))))
+    around = Window.partitionBy("tx_id", "stretch").orderBy("t").rangeBetween(-seconds, seconds)
+    return rows.select(
+        "*",
+        F.collect_list(F.when(F.col("side") == 1, F.struct("pay_channel", F.col("t").alias("receipt_s")))).over(around).alias("near"),
+        F.count(F.when(F.col("side") == 0, 1)).over(around).alias("pays"),
+    ).where(F.col("stretch") == stretch(0))
 
 
 def reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLERANCE) -> DataFrame:
     """Matched pairs and unmatched rows of both sides, with ``status``.
 
-    This is a full outer join, written as its three parts: the matched pairs (an
-    inner join) and the rows of each side with no match (two anti joins). The
-    parts are the job's three outputs, and each of them can have a skewed
-    transaction id split over several tasks by adaptive execution, which a full
-    outer join cannot; the shuffles of the two sides are shared by the parts.
+    Without a ``tolerance``, every pay of an id matches every receipt of it.
     """
-    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
-    matched = p.join(r, _match_condition(p, r, tolerance), "inner").select(
-        F.col("p.tx_id").alias("tx_id"),
-        F.col("p.order_id").alias("order_id"),
-        F.timestamp_seconds(F.col("p.pay_s")).alias("pay_ts"),
-        F.col("r.pay_channel").alias("pay_channel"),
-        F.timestamp_seconds(F.col("r.receipt_s")).alias("receipt_ts"),
-        F.lit("matched").alias("status"),
-    )
-    lone_pays = p.join(r, _match_condition(p, r, tolerance), "left_anti").select(
+    if tolerance is None:
+        return _reconcile_ids(pays, receipts)
+    rows = _beside(pays, receipts, tolerance).where((F.col("side") == 0) | (F.col("pays") == 0))
+    found = F.when(F.col("side") == 0, F.col("near"))
+    rows = rows.select("tx_id", "side", "t", "order_id", "pay_channel", F.explode_outer(found).alias("receipt"))
+    pay = F.col("side") == 0
+    return rows.select(
         "tx_id",
         "order_id",
-        F.timestamp_seconds("pay_s").alias("pay_ts"),
-        F.lit(None).cast("string").alias("pay_channel"),
-        F.lit(None).cast("timestamp").alias("receipt_ts"),
-        F.lit("unmatched_pay").alias("status"),
+        F.timestamp_seconds(F.when(pay, F.col("t"))).alias("pay_ts"),
+        F.when(pay, F.col("receipt.pay_channel")).otherwise(F.col("pay_channel")).alias("pay_channel"),
+        F.timestamp_seconds(F.when(pay, F.col("receipt.receipt_s")).otherwise(F.col("t"))).alias("receipt_ts"),
+        F.when(~pay, "unmatched_receipt").when(F.col("receipt").isNull(), "unmatched_pay").otherwise("matched").alias("status"),
     )
-    p2, r2 = _shuffled(pays).alias("p"), receipts.alias("r")
-    lone_receipts = r2.join(p2, _match_condition(p2, r2, tolerance), "left_anti").select(
-        "tx_id",
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("timestamp").alias("pay_ts"),
-        "pay_channel",
-        F.timestamp_seconds("receipt_s").alias("receipt_ts"),
-        F.lit("unmatched_receipt").alias("status"),
+
+
+def _reconcile_ids(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """All pairs of one id and the rows of each side whose id the other lacks.
+
+    Written as an inner and two anti joins: adaptive execution can split an id with many
+    rows in each of them, which it cannot in a full outer join.
+    """
+    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
+    matched = p.join(r, "tx_id").select(
+        "tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_ts"), "pay_channel", F.timestamp_seconds("receipt_s").alias("receipt_ts"), F.lit("matched").alias("status")
+    )
+    lone_pays = p.join(_shuffled(receipts.select("tx_id").distinct()), "tx_id", "left_anti").select(
+        "tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_ts"), F.lit("unmatched_pay").alias("status")
+    )
+    lone_receipts = receipts.join(_shuffled(pays.select("tx_id").distinct()), "tx_id", "left_anti").select(
+        "tx_id", "pay_channel", F.timestamp_seconds("receipt_s").alias("receipt_ts"), F.lit("unmatched_receipt").alias("status")
     )
-    return matched.unionByName(lone_pays).unionByName(lone_receipts)
+    return matched.unionByName(lone_pays, allowMissingColumns=True).unionByName(lone_receipts, allowMissingColumns=True)
 
 
 def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
-    left = p.join(r, _match_condition(p, r, tolerance), "left_anti")
-    return left.select("tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_ts"))
+    left = _beside(pays, receipts, tolerance).where((F.col("side") == 0) & (F.size("near") == 0))
+    return left.select("tx_id", "order_id", F.timestamp_seconds("t").alias("pay_ts"))
 
 
 def unmatched_receipts_of(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    p, r = _shuffled(pays).alias("p"), receipts.alias("r")
-    left = r.join(p, _match_condition(p, r, tolerance), "left_anti")
-    return left.select("tx_id", "pay_channel", F.timestamp_seconds("receipt_s").alias("receipt_ts"))
+    left = _beside(pays, receipts, tolerance).where((F.col("side") == 1) & (F.col("pays") == 0))
+    return left.select("tx_id", "pay_channel", F.timestamp_seconds("t").alias("receipt_ts"))
 
 
 def match_within(pays: DataFrame, receipts: DataFrame, window: int = MATCH_WINDOW) -> DataFrame:
     """Every pay/receipt pair of one id with the receipt within ``window`` seconds either side."""
-    p, r = pays.alias("p"), _shuffled(receipts).alias("r")
-    j = p.join(r, _match_condition(p, r, window), "inner")
-    return j.select(
-        F.col("p.tx_id").alias("tx_id"),
-        F.col("p.order_id").alias("order_id"),
-        F.timestamp_seconds(F.col("p.pay_s")).alias("pay_ts"),
-        F.col("r.pay_channel").alias("pay_channel"),
-        F.timestamp_seconds(F.col("r.receipt_s")).alias("receipt_ts"),
+    pairs = _beside(pays, receipts, window).where("side = 0").select("tx_id", "order_id", "t", F.explode("near").alias("receipt"))
+    return pairs.select(
+        "tx_id", "order_id", F.timestamp_seconds("t").alias("pay_ts"), "receipt.pay_channel", F.timestamp_seconds("receipt.receipt_s").alias("receipt_ts")
     )
 
 
@@ -135,9 +145,10 @@ def reconcile_one_to_one_of(pays: DataFrame, receipts: DataFrame, tolerance: int
             "tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"), F.lit(None).cast("bigint").alias("order_id"), "pay_channel"
         )
     )
-    w = Window.partitionBy("tx_id").orderBy(
-        "t", "side", F.col("order_id").asc_nulls_first(), F.col("pay_channel").asc_nulls_first()
-    )
+    # Rows are numbered once; equal rows keep their places in all later windows.
+    in_time = Window.partitionBy("tx_id").orderBy("t", "side", F.col("order_id").asc_nulls_first(), F.col("pay_channel").asc_nulls_first())
+    rows = rows.withColumn("n", F.row_number().over(in_time))
+    w = Window.partitionBy("tx_id").orderBy("n")
     prev = {c: F.lag(c).over(w) for c in ("side", "t", "order_id", "pay_channel")}
     chained = rows.select(
         "*",
@@ -148,9 +159,7 @@ def reconcile_one_to_one_of(pays: DataFrame, receipts: DataFrame, tolerance: int
     chained = chained.withColumn(
         "run", F.sum(F.when(F.col("can"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    run_w = Window.partitionBy("tx_id", "run").orderBy(
-        "t", "side", F.col("order_id").asc_nulls_first(), F.col("pay_channel").asc_nulls_first()
-    )
+    run_w = Window.partitionBy("tx_id", "run").orderBy("n")
     marked = chained.withColumn("m", F.col("can") & (F.pmod(F.row_number().over(run_w) - 1, F.lit(2)) == 1))
     marked = marked.withColumn("next_m", F.coalesce(F.lead("m").over(w), F.lit(False)))
 

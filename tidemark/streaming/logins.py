@@ -12,34 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.logins import PAIR_MESSAGE, _burst_rows
-from tidemark.streaming.replay import END_EPOCH_S, Replay, table_source
+from tidemark.streaming.replay import END_PANDAS_S, Replay, table_source, with_delay
 from tidemark.streaming.sinks import per_batch, read_batches
 from tidemark.streaming.stateful import LoginBursts, LoginPairs, use_rocksdb
 
 LOGIN_SCHEMA = "user_id bigint, ip string, event_type string, ts_s bigint"
-# End-of-input event: a failure of an account of its own, far in the future.
-END_LOGIN = (-1, None, "fail", END_EPOCH_S)
+# End-of-input event, far in the future: no alert can come from its type.
+END_LOGIN = (-1, None, "end", END_PANDAS_S)
 DELAY = "6 seconds"
 
 
-def _events(logins: DataFrame) -> DataFrame:
-    return logins.select("user_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", DELAY)
+def _events(logins: DataFrame, delay: str) -> DataFrame:
+    return with_delay(logins.select("user_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")), "ts", delay)
 
 
 BURST_SCHEMA = "user_id bigint, first_s bigint, last_s bigint, fail_count bigint"
 PAIR_SCHEMA = "user_id bigint, first_s bigint, last_s bigint"
 
 
-def login_bursts_stream(logins: DataFrame) -> DataFrame:
+def login_bursts_stream(logins: DataFrame, delay: str = DELAY) -> DataFrame:
     """Reported bursts of a login stream: ``user_id, first_s, last_s, fail_count``."""
     use_rocksdb(logins.sparkSession)
-    return _events(logins).groupBy("user_id").transformWithStateInPandas(LoginBursts(), BURST_SCHEMA, "append", "EventTime")
+    return _events(logins, delay).groupBy("user_id").transformWithStateInPandas(LoginBursts(), BURST_SCHEMA, "append", "EventTime")
 
 
-def login_pairs_stream(logins: DataFrame) -> DataFrame:
+def login_pairs_stream(logins: DataFrame, delay: str = DELAY) -> DataFrame:
     """Adjacent failure pairs of a login stream: ``user_id, first_s, last_s``."""
     use_rocksdb(logins.sparkSession)
-    return _events(logins).groupBy("user_id").transformWithStateInPandas(LoginPairs(), PAIR_SCHEMA, "append", "EventTime")
+    return _events(logins, delay).groupBy("user_id").transformWithStateInPandas(LoginPairs(), PAIR_SCHEMA, "append", "EventTime")
 
 
 def _run(spark, name, data_dir, max_files, build, finish) -> Replay:
@@ -57,8 +57,7 @@ def _run(spark, name, data_dir, max_files, build, finish) -> Replay:
 def stream_login_bursts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Bursts of two or more failures within 2 seconds, each emitted once after its deadline."""
     replay = _run(spark, "stream-login-bursts", data_dir, max_files, login_bursts_stream, _burst_rows)
-    out = read_batches(spark, replay.path("out"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fail_count bigint, message string")
-    return out.where(F.col("user_id") != -1)
+    return read_batches(spark, replay.path("out"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, fail_count bigint, message string")
 
 
 def stream_login_pairs(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -72,5 +71,4 @@ def stream_login_pairs(spark: SparkSession, data_dir: str, max_files: int | None
         )
 
     replay = _run(spark, "stream-login-pairs", data_dir, max_files, login_pairs_stream, finish)
-    out = read_batches(spark, replay.path("out"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string")
-    return out.where(F.col("user_id") != -1)
+    return read_batches(spark, replay.path("out"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, message string")

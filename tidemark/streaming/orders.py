@@ -7,21 +7,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.streaming.replay import END_EPOCH_S, Replay, table_source
+from tidemark.streaming.replay import END_PANDAS_S, Replay, table_source, with_delay
 from tidemark.streaming.sinks import per_batch, read_batches
 from tidemark.streaming.stateful import OrderStatus, use_rocksdb
 
 ORDER_SCHEMA = "order_id bigint, event_type string, tx_id string, ts_s bigint"
-# End-of-input event: a create of an order of its own, far in the future.
-END_ORDER = (-1, "create", "", END_EPOCH_S)
+# End-of-input event, far in the future: neither a create nor a pay.
+END_ORDER = (-1, "end", "", END_PANDAS_S)
 DELAY = "5 seconds"
 RESULT_SCHEMA = "order_id bigint, create_ts timestamp, pay_ts timestamp, status string"
 
 
-def order_status_stream(orders: DataFrame) -> DataFrame:
+def order_status_stream(orders: DataFrame, delay: str = DELAY) -> DataFrame:
     """Each create's result from a stream of order events: ``order_id, create_s, pay_s, status``."""
     use_rocksdb(orders.sparkSession)
-    events = orders.select("order_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")).withWatermark("ts", DELAY)
+    events = with_delay(orders.select("order_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")), "ts", delay)
     return events.groupBy("order_id").transformWithStateInPandas(
         OrderStatus(), "order_id bigint, create_s bigint, pay_s bigint, status string", "append", "EventTime"
     )
@@ -47,4 +47,4 @@ def stream_order_status(spark: SparkSession, data_dir: str, max_files: int | Non
         return per_batch(decided, replay.base, finish, replay.checkpoint)
 
     replay.run_to_end(start)
-    return read_batches(spark, replay.path("out"), RESULT_SCHEMA).where(F.col("order_id") != -1)
+    return read_batches(spark, replay.path("out"), RESULT_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.payments import MATCH_WINDOW, TOLERANCE, pays_of, receipts_of
-from tidemark.streaming.replay import END_EPOCH_S, Replay, table_source
+from tidemark.streaming.replay import END_EPOCH_S, Replay, table_source, with_delay
 from tidemark.streaming.sinks import per_batch, read_batches
 
 ORDER_SCHEMA = "order_id bigint, event_type string, tx_id string, ts_s bigint"
@@ -27,7 +27,7 @@ RESULT_SCHEMA = "tx_id string, order_id bigint, pay_ts timestamp, pay_channel st
 def _sides(streams: dict[str, DataFrame]):
     pays = pays_of(streams["orders"]).select("tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_ts"))
     receipts = receipts_of(streams["receipts"]).select("tx_id", "pay_channel", F.timestamp_seconds("receipt_s").alias("receipt_ts"))
-    return pays.withWatermark("pay_ts", DELAY).alias("p"), receipts.withWatermark("receipt_ts", DELAY).alias("r")
+    return with_delay(pays, "pay_ts", DELAY).alias("p"), with_delay(receipts, "receipt_ts", DELAY).alias("r")
 
 
 def _condition(p: DataFrame, r: DataFrame, seconds: int):
@@ -68,7 +68,7 @@ def _replay(spark, name, data_dir, max_files) -> Replay:
 
 
 def _not_end(df: DataFrame) -> DataFrame:
-    return df.where(F.col("tx_id") != "_end")
+    return df.where(F.unix_seconds(F.coalesce("pay_ts", "receipt_ts")) != END_EPOCH_S)
 
 
 def stream_match_payments(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ stops; then one end-of-input row per source - far in the future and valid for
 the job's filters - is appended to the control folders and the job is restarted
 from its checkpoint. The end rows move the watermark past every real window, so
 the last windows close, timers fire and pending rows are reported, exactly as
-later traffic would make them in a live deployment. Rows derived from the end
-rows are removed from the result.
+later traffic would make them in a live deployment. What derives from the end
+rows is told by their time, or is nothing at all, and so never mixed up with real
+rows of the same key.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.durations import to_micros
 from tidemark.session import run_dir
 
 STATE_PARTITIONS_CONF = "tidemark.streaming.statePartitions"
 
-# End-of-input rows carry this event time: 2100-01-01 00:00:00 UTC.
-END_EPOCH_S = 4_102_444_800
-END_TS = dt.datetime(2100, 1, 1)
+# End-of-input rows carry this event time: 9999-01-01 00:00:00 UTC. Streams whose rows
+# pass through pandas use 2261-01-01, near the last time that pandas can hold.
+END_EPOCH_S = 253_370_764_800
+END_PANDAS_S = 9_183_110_400
+END_TS = dt.datetime(9999, 1, 1)
 
 
 @dataclass
@@ -79,11 +83,15 @@ class Source:
 
 
 def table_source(data_dir: str, table: str, schema, end_row: tuple | None, max_files: int | None = None) -> Source:
-    """The stored table ``<data_dir>/<table>.parquet`` as a stream source."""
-    import os
+    """The stored table ``<data_dir>/<table>.parquet``, a file or a folder, as a stream source.
 
+    Its file system is asked which it is, so any path that Spark reads will do. A
+    missing table is an error.
+    """
+    spark = SparkSession.active()
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    if os.path.isdir(path):
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if there.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(there).isDirectory():
         return Source(path, schema, None, max_files, end_row)
     return Source(data_dir, schema, f"{table}.parquet", max_files, end_row)
 
@@ -149,6 +157,14 @@ class Replay:
         self.run(start)
 
 
+def with_delay(df: DataFrame, ts_col: str, delay: str) -> DataFrame:
+    """A watermark that keeps rows up to and including ``delay`` behind the newest.
+
+    Spark drops rows at the watermark too, so it is set a millisecond later.
+    """
+    return df.withWatermark(ts_col, f"{to_micros(delay) // 1000 + 1} milliseconds")
+
+
 def append_to_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "append"):
     """Start a query writing ``df`` to a parquet folder, processing what is available."""
     return (

@@ -25,8 +25,12 @@ def per_batch(df: DataFrame, root: str, finish: Callable[[DataFrame, int], dict[
     """Start a query that writes ``finish(batch, batch_id)`` outputs per micro-batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        for name, frame in finish(batch, batch_id).items():
+        outputs = finish(batch, batch_id)
+        if len(outputs) > 1:  # computed once for all of them
+            batch.persist()
+        for name, frame in outputs.items():
             frame.write.mode("overwrite").parquet(f"{root}/{name}/{BATCH_COL}={batch_id}")
+        batch.unpersist()
 
     return (
         df.writeStream.foreachBatch(sink)

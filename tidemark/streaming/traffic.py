@@ -16,7 +16,7 @@ from tidemark.functions.slots import bitmap_slot
 from tidemark.operators.durations import to_micros
 from tidemark.operators.ranking import rank_per_window
 from tidemark.sources.topic import ARCHIVE_SCHEMA, MESSAGE_KEY, keep_rows, parse_stage
-from tidemark.streaming.replay import END_EPOCH_S, Replay, append_to_parquet, before_end, table_source
+from tidemark.streaming.replay import END_EPOCH_S, Replay, append_to_parquet, before_end, table_source, with_delay
 from tidemark.streaming.sinks import latest_by_key, per_batch, read_batches
 
 # End-of-input message: a valid page view far in the future, on no real partition.
@@ -36,7 +36,7 @@ def stream_valid_events(archive: DataFrame, behavior: str | None, columns, delay
     keep = ok if behavior is None else ok & (F.col("behavior") == behavior)
     cols = list(dict.fromkeys([*columns, "ts"]))
     kept = keep_rows(parsed, keep, [*MESSAGE_KEY, *cols])
-    return kept.withWatermark("ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY).drop(*MESSAGE_KEY)
+    return with_delay(kept, "ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY).drop(*MESSAGE_KEY)
 
 
 def stream_sliding_counts(events: DataFrame, keys: list[str], size, slide, delay: str, count_col: str, ts_col: str = "ts") -> DataFrame:
@@ -179,18 +179,18 @@ def stream_hot_items(spark: SparkSession, data_dir: str, max_files: int | None =
     return before_end(read_batches(spark, replay.path("out"), "window_end timestamp, rank int, item_id bigint, view_count bigint"))
 
 
-def ingest_behavior_topic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def ingest_behavior_topic(spark: SparkSession, data_dir: str, max_files: int | None = None, base: str = "") -> DataFrame:
     """Load the topic as a stream into a typed table, quarantining invalid messages.
 
-    Copies of a message are dropped within the stream (watermark on the broker
-    time) and, exactly, when the table is read: the table is keyed by partition
-    and offset and read as one row per key, so neither a late copy nor a
-    re-processed micro-batch can add a row twice.
+    No message is dropped in the stream, however far its partition lags behind. The
+    table and the quarantine are keyed by partition and offset and read as one row per
+    key, so a copy adds nothing, whenever it comes. With ``base``, the folder of an
+    earlier run, the load goes on where that run stopped.
     """
-    replay = Replay(spark, "ingest-behavior-topic", {"topic": topic_source(data_dir, max_files)._replace_end(None)})
+    replay = Replay(spark, "ingest-behavior-topic", {"topic": topic_source(data_dir, max_files)._replace_end(None)}, base=base)
 
     def start(s):
-        parsed = parse_stage(s["topic"]).withWatermark("kafka_ts", "1 hour").dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        parsed = parse_stage(s["topic"])
 
         def finish(batch, _):
             valid = batch.where(F.col("error").isNull()).select(
@@ -201,7 +201,6 @@ def ingest_behavior_topic(spark: SparkSession, data_dir: str, max_files: int | N
 
         return per_batch(parsed, replay.base, finish, replay.checkpoint)
 
-    replay.run(start)
     replay.run(start)
     table = read_batches(
         spark,
@@ -209,3 +208,9 @@ def ingest_behavior_topic(spark: SparkSession, data_dir: str, max_files: int | N
         "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp",
     )
     return table.dropDuplicates(MESSAGE_KEY)
+
+
+def quarantined_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The invalid messages of an ``ingest_behavior_topic`` run in ``base``, each once."""
+    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string, reason string"
+    return read_batches(spark, f"{base}/quarantine", schema).dropDuplicates(MESSAGE_KEY)

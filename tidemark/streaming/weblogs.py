@@ -8,9 +8,10 @@ later than that are not counted and are reported as late instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.durations import to_micros
 from tidemark.operators.ranking import rank_per_window
 from tidemark.sources.access_log import LOG_COLUMNS, classify_access_log, requests
 from tidemark.streaming.replay import Replay, Source, before_end, table_source
@@ -19,7 +20,8 @@ from tidemark.streaming.traffic import stream_sliding_counts
 
 LOG_SCHEMA = "log_file string, line string"
 # End-of-input line: a valid request far in the future.
-END_LINE = ("_end", "0.0.0.0 - - 01/01/2100:00:00:00 +0000 GET /_end")
+END_LINE = ("_end", "0.0.0.0 - - 01/01/9999:00:00:00 +0000 GET /_end")
+SIZE, SLIDE = "10 minutes", "5 seconds"
 LATENESS = "61 seconds"  # 1 s of disorder plus 60 s of allowed lateness
 
 
@@ -35,7 +37,7 @@ def log_folder_source(folder: str, layout: str = "files", max_files: int | None
 
 def url_counts_stream(lines: DataFrame) -> DataFrame:
     """Requests per URL and sliding window of a stream of log lines."""
-    return stream_sliding_counts(requests(lines), ["url"], "10 minutes", "5 seconds", LATENESS, "view_count")
+    return stream_sliding_counts(requests(lines), ["url"], SIZE, SLIDE, LATENESS, "view_count")
 
 
 def stream_hot_urls(spark: SparkSession, data_dir: str, max_files: int | None = None, source: Source | None = None) -> DataFrame:
@@ -66,13 +68,24 @@ def stream_url_counts_upsert(spark: SparkSession, data_dir: str, max_files: int
     return before_end(latest_by_key(table, ["window_end", "url"]))
 
 
+def is_final(ts: Column, newest: Column) -> Column:
+    """Whether every window that holds ``ts`` is final once ``newest`` was seen.
+
+    The last of them ends a window's size after the slide in which ``ts`` lies, and
+    windows are closed a size, a slide and the lateness behind the newest one's end.
+    """
+    size, slide, late = (to_micros(x) for x in (SIZE, SLIDE, LATENESS))
+    first_end = lambda t: F.floor(F.unix_micros(t) / slide) * slide
+    return first_end(ts) + size <= first_end(newest) + size - 1000 - (size + slide + late)
+
+
 def late_url_rows(spark: SparkSession, data_dir: str, max_files: int | None = None, source: Source | None = None) -> DataFrame:
-    """Request lines that arrive too late for the hot-URL job: their time is more than
-    61 seconds behind the newest request time of the earlier micro-batches.
+    """Request lines that no window of the hot-URL job can count any more.
 
-    The sink keeps the newest time seen after each micro-batch (one small row per
-    batch), so each micro-batch compares its lines with the state left by the
-    previous one, and a re-run batch gives the same answer.
+    A line is late if the last window that holds it was final before the line came: by
+    the watermark of the newest request two or more micro-batches earlier, which is
+    what the count's state goes by. The sink keeps the newest time after each
+    micro-batch, one small row each, so a re-run batch gives the same answer.
     """
     replay = Replay(spark, "late-url-rows", {"logs": (source or log_source(data_dir, max_files))._replace_end(None)})
     newest = replay.path("newest")
@@ -81,10 +94,10 @@ def late_url_rows(spark: SparkSession, data_dir: str, max_files: int | None = No
         parsed = classify_access_log(s["logs"]).where(F.col("reason").isNull()).select(*LOG_COLUMNS)
 
         def finish(batch, batch_id):
-            seen = read_batches(batch.sparkSession, newest, "ts timestamp", keep_batch=True).where(F.col("batch_id") < batch_id)
+            seen = read_batches(batch.sparkSession, newest, "ts timestamp", keep_batch=True).where(F.col("batch_id") < batch_id - 1)
             bound = seen.agg(F.max("ts").alias("newest"))
             late = batch.crossJoin(F.broadcast(bound)).where(
-                F.col("newest").isNotNull() & (F.col("ts") < F.col("newest") - F.expr(f"INTERVAL {LATENESS}"))
+                F.col("newest").isNotNull() & is_final(F.col("ts"), F.col("newest"))
             ).drop("newest")
             now = batch.agg(F.max("ts").alias("b")).crossJoin(bound).select(F.greatest("b", "newest").alias("ts"))
             return {"newest": now, "late": late}
