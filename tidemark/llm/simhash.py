@@ -123,5 +123,6 @@ def keep_first(docs: DataFrame) -> DataFrame:
     groups = near_duplicates(docs)
     kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(at := free_name(docs, "kept_id"))).agg(F.count("*").alias("rows"))
     kept = write_table(kept, run_dir(docs.sparkSession, "simhash"), "kept")
-    first = docs.join(kept, F.col("doc_id") == F.col(at), "left_semi")
+    # Both sides grow with the corpus, so neither is broadcast, however small it is today.
+    first = docs.join(kept.hint("merge"), F.col("doc_id") == F.col(at), "left_semi")
     return first if kept.where("rows > 1").isEmpty() else first.dropDuplicates(["doc_id"])
