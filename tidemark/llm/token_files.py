@@ -162,7 +162,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)  # one row per written partition
     parts = blocks.groupBy(F.col("part").alias("of")).agg(F.sum("n_ids").alias("n")).select("of", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     docs = blocks.mapInArrow(_documents, "part int, doc_id long, at long, ids binary")
-    return docs.join(parts, F.col("part") == F.col("of")).select("doc_id", (F.col("base") + F.col("at")).alias("start"), "ids")
+    # One number per written partition: even a million of them are a few megabytes.
+    return docs.join(F.broadcast(parts), F.col("part") == F.col("of")).select("doc_id", (F.col("base") + F.col("at")).alias("start"), "ids")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
