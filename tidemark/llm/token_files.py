@@ -27,7 +27,7 @@ from tidemark.session import add_package
 
 BLOCK_IDS = 1 << 20
 #: Words that a worker keeps encoded, some 200 bytes each.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 300_000
 #: Stands between words that are encoded together.
 MARK = "\x01"
 END_ID = 2
