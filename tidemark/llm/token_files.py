@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.llm.text import text_of
-from tidemark.llm.tokenizers import encoder, read_tokenizer
+from tidemark.llm.tokenizers import encoder, read_tokenizer, word_ends
 from tidemark.session import add_package
 
 BLOCK_IDS = 1 << 20
 #: Words that a worker keeps encoded, some 200 bytes each.
-CACHED_WORDS = 300_000
-#: Stands between words that are encoded together.
-MARK = "\x01"
+CACHED_WORDS = 600_000
+#: What often follows a word; tokenizers that drop white space keep letters apart from it.
+AFTER_WORD = b".,!#*$%&"
 END_ID = 2
 
 #: The lengths of the four ranks of each control byte, two bits a rank, lowest first.
@@ -69,37 +69,57 @@ def unpack(id_table: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(id_table, "<u4")[ranks.view("<u4").reshape(-1)]
 
 
-def encode_each(words: list[bytes], encode: Callable[[list[str]], list]) -> Iterator[bytes]:
-    """The ids of each word. Many are encoded as one text, with a mark between them."""
-    mark, texts = encode([MARK])[0], [w.decode("utf-8", "replace") for w in words]
-    for at in range(0, len(texts), 100):
-        group = texts[at : at + 100]
-        ids = np.array(encode([f" {MARK} ".join(group)])[0], "<u4")
-        cuts = np.flatnonzero(ids == mark[0])
-        if len(mark) == 1 and len(cuts) == len(group) - 1:
-            data, ends = ids.tobytes(), (cuts * 4).tolist()
-            yield from (data[a:b] for a, b in zip([0, *(c + 4 for c in ends)], [*ends, len(data)]))
-        else:  # a word holds the mark
-            yield from (np.array(x, "<u4").tobytes() for x in encode(group))
+def encode_each(words: list[bytes], encode: Callable[[list[str]], list], ends: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids.
+
+    Words of letters are encoded as one text, in which only the last token of each is one
+    of ``ends``. Others may have several such tokens and are encoded one by one.
+    """
+    texts = [(w, w.decode("utf-8", "replace")) for w in words]
+    plain = [x for x in texts if x[1].isalpha()] if ends.any() else []
+    alone = [x for x in texts if not x[1].isalpha()] if ends.any() else texts
+    for at in range(0, len(plain), 500):
+        group = plain[at : at + 500]
+        ids = np.array(encode([" ".join(t for _, t in group)])[0], "<u4")
+        cuts = (np.flatnonzero(ends[ids]) * 4 + 4).tolist()
+        if len(cuts) == len(group):
+            data = ids.tobytes()
+            yield from ((w, data[a:b]) for (w, _), a, b in zip(group, [0, *cuts], cuts))
+        else:
+            alone += group
+    yield from ((w, np.array(ids, "<u4").tobytes()) for (w, _), ids in zip(alone, encode([t for _, t in alone])))
 
 
 def encode_words(texts: list[bytes], kind: str, data: bytes) -> Iterator[bytes]:
     """Each text's ids as little-endian 32-bit numbers, for a tokenizer that drops white space.
 
     Such a tokenizer encodes a text as its words one after the other, so each word is
-    encoded once and kept for the worker's next texts.
+    encoded once and kept for the worker's next texts. Marks after a word are encoded on
+    their own, and capitals as small letters if the tokenizer makes no difference.
     """
-    encode = encoder(kind, data)
+    encode, ends = encoder(kind, data), word_ends(kind, data)
     if _WORDS_OF != [id(encode)]:
         _WORDS.clear()
         _WORDS_OF[:] = [id(encode)]
-    for at in range(0, len(texts), 200):
-        split = [text.split() for text in texts[at : at + 200]]
+    small, capital = encode(["abc", "ABC"])
+    plain = bytes.lower if small == capital else bytes
+
+    def parts_of(word: bytes) -> tuple[bytes, bytes]:
+        stem = word.rstrip(AFTER_WORD)
+        if b"<" in word:  # may be a special token
+            return word, b""
+        return (plain(stem), word[len(stem):]) if stem[-1:].isalpha() else (plain(word), b"")
+    for at in range(0, len(texts), 10000):
+        split = [text.split() for text in texts[at : at + 10000]]
         if len(_WORDS) > CACHED_WORDS:
             _WORDS.clear()
-        new = list(set().union(*split) - _WORDS.keys())
-        _WORDS.update(zip(new, encode_each(new, encode)))
-        yield from (b"".join(map(_WORDS.__getitem__, words)) for words in split)
+        found = set().union(*split)
+        parts = {word: parts_of(word) for word in found - _WORDS.keys()}
+        new = list({p for both in parts.values() for p in both} - _WORDS.keys())
+        _WORDS.update(encode_each(new, encode, ends))
+        ids = {word: _WORDS[word] for word in found & _WORDS.keys()}
+        ids |= {word: _WORDS[stem] + _WORDS[marks] for word, (stem, marks) in parts.items()}
+        yield from (b"".join(map(ids.__getitem__, words)) for words in split)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], kind: str, data: bytes, end_id: int, block_ids: int) -> Iterator[pa.RecordBatch]:

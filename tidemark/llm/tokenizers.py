@@ -6,14 +6,18 @@ need no path to it. A worker loads it once and keeps it.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
 
+import numpy as np
+
 #: A single space between two ASCII letters. No token of the supported kinds reaches
 #: from one side of it to the other.
 _SAFE = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 _LOADED: dict[int, Callable] = {}
+_ENDS: dict[int, np.ndarray] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,6 +54,17 @@ def encoder(kind: str, data: bytes) -> Callable[[list[str]], list]:
     return _LOADED[key]
 
 
+def word_ends(kind: str, data: bytes) -> np.ndarray:
+    """Which ids can only end a word; none if the tokenizer doesn't mark word ends."""
+    key = hash((kind, data))
+    if key not in _ENDS:
+        model = json.loads(data)["model"] if kind == "json" else {}
+        suffix, vocabulary = model.get("end_of_word_suffix"), model.get("vocab") or {}
+        _ENDS[key] = np.zeros(max(vocabulary.values(), default=0) + 1000, bool)
+        _ENDS[key][[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return _ENDS[key]
+
+
 def cut_text(text: str, size: int, kind: str) -> list[str]:
     """``text`` in pieces of about ``size`` characters whose tokens are the text's own.
 
