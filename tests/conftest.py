@@ -48,6 +48,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(col.dt, "tz", None) is not None:
                 col = col.dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = col.astype("datetime64[us]")
+        elif kind.startswith("float") and (df[c].dropna() % 1 != 0).any():
+            df[c] = df[c].round(12)
         elif kind.startswith("float") or kind.startswith("Int") or kind.startswith("int"):
             df[c] = df[c].astype("Int64")
     return df.astype(str).sort_values(list(df.columns)).reset_index(drop=True)

@@ -20,6 +20,8 @@ from tidemark.plans import (
     roundtrips_sql,
     traffic,
     traffic_sql,
+    visits,
+    visits_sql,
     weblogs,
     weblogs_sql,
 )
@@ -40,6 +42,9 @@ PAIRS = [
     (weblogs.access_log_rejects, weblogs_sql.ACCESS_LOG_REJECTS_SQL),
     (weblogs.url_view_counts, weblogs_sql.URL_VIEW_COUNTS_SQL),
     (weblogs.hot_urls, weblogs_sql.HOT_URLS_SQL),
+    (weblogs.hourly_web_traffic, weblogs_sql.HOURLY_WEB_TRAFFIC_SQL),
+    (visits.behavior_funnel_hourly, visits_sql.BEHAVIOR_FUNNEL_HOURLY_SQL),
+    (visits.user_sessions, visits_sql.USER_SESSIONS_SQL),
     (marketing.channel_counts, marketing_sql.CHANNEL_COUNTS_SQL),
     (ads.cap_clicks, ads_sql.CAP_CLICKS_SQL),
     (ads.cap_clicks_calendar_day, ads_sql.CAP_CLICKS_CALENDAR_DAY_SQL),

@@ -43,3 +43,10 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, url, view_count FROM (
     FROM (""" + URL_VIEW_COUNTS_SQL + """)
 ) WHERE rank <= 5
 """
+
+HOURLY_WEB_TRAFFIC_SQL = ACCESS_LOG_LINES_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, utc) AS window_start, time_bucket(INTERVAL 1 HOUR, utc) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS requests, count(DISTINCT ip) AS clients, count(DISTINCT url) AS urls
+FROM (SELECT ip, url, (ts AT TIME ZONE 'America/New_York') AT TIME ZONE 'UTC' AS utc FROM lines WHERE reason IS NULL)
+GROUP BY 1, 2
+"""
