@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from tidemark.plans import logins, traffic
+from tidemark.plans import logins, traffic, visits
 from tidemark.streaming import logins as stream_logins
 from tidemark.streaming import traffic as stream_traffic
 from tidemark.streaming import weblogs as stream_weblogs
@@ -53,3 +53,23 @@ def test_each_line_is_counted_or_late(spark):
     assert counted | late == {f"/{lag}" for lag in lags}
     assert not counted & late
     assert "/120" in counted and "/900" in late
+
+
+def test_invalid_messages_are_counted_once_over_batches(spark):
+    at = lambda minutes: datetime(2025, 3, 3) + timedelta(minutes=minutes)
+    first = [(0, 1, at(0), None), (0, 2, at(1), "1,2"), (0, 3, at(59), "x,2,3,pv,5"), (0, 4, at(59), f"1,2,3,pv,{BASE}")]
+    batches = [first, [first[2], (0, 5, at(60), None)], [(0, 6, at(200), "1,2,3,,5"), (0, 6, at(200), "1,2,3,,5")]]
+    data = write_batches(spark, "behavior_topic", TOPIC, batches)
+    got = stream_traffic.stream_invalid_message_counts(spark, data, max_files=1)
+    assert got.count() == 5
+    same(got, traffic.invalid_message_counts(spark, data))
+
+
+def test_visits_go_on_across_midnight(spark):
+    event = lambda i, user, item, behavior, t: (0, i, datetime(2025, 3, 3), f"{user},{item},1,{behavior},{BASE + t}")
+    night = 86400
+    rows = [event(1, 1, 10, "pv", night - 1700), event(2, 1, 10, "pv", night - 100), event(3, 1, 11, "buy", night + 1700),
+            event(4, 1, 10, "cart", night + 3501), event(5, 1, 10, "pv", night + 3501), event(6, 2, 10, "fav", night)]
+    data = write_batches(spark, "behavior_topic", TOPIC, [rows, rows[:1]])
+    got = {(r.user_id, r.events, r.views, r.items, r.bought) for r in visits.user_sessions(spark, data).collect()}
+    assert got == {(1, 3, 2, 2, True), (1, 2, 1, 1, False), (2, 1, 0, 1, False)}

@@ -11,6 +11,7 @@ from tidemark.plans.orders_sql import ORDER_PAYMENT_STATUS_SQL
 from tidemark.plans.payments_sql import MATCH_PAYMENTS_SQL, RECONCILE_PAYMENTS_SQL
 from tidemark.plans.traffic_sql import (
     HOT_ITEMS_SQL,
+    INVALID_MESSAGE_COUNTS_SQL,
     PAGE_VIEWS_SQL,
     PARSE_BEHAVIOR_SQL,
     UNIQUE_VISITORS_BITMAP_SQL,
@@ -40,3 +41,4 @@ INGEST_BEHAVIOR_TOPIC_SQL = f"""
 SELECT kafka_partition, kafka_offset, kafka_ts, user_id, item_id, category_id, behavior, ts
 FROM ({PARSE_BEHAVIOR_SQL}) WHERE error IS NULL
 """
+STREAM_INVALID_MESSAGE_COUNTS_SQL = INVALID_MESSAGE_COUNTS_SQL

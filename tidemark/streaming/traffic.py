@@ -16,12 +16,15 @@ from tidemark.functions.slots import bitmap_slot
 from tidemark.operators.durations import to_micros
 from tidemark.operators.ranking import rank_per_window
 from tidemark.sources.topic import ARCHIVE_SCHEMA, MESSAGE_KEY, keep_rows, parse_stage
-from tidemark.streaming.replay import END_EPOCH_S, Replay, append_to_parquet, before_end, table_source, with_delay
+from tidemark.streaming.replay import END_EPOCH_S, END_TS, Replay, append_to_parquet, before_end, table_source, with_delay
 from tidemark.streaming.sinks import latest_by_key, per_batch, read_batches
 
 # End-of-input message: a valid page view far in the future, on no real partition.
 END_MESSAGE = (-1, -1, None, f"0,0,0,pv,{END_EPOCH_S}")
 
+# The same for streams of invalid messages, which go by the time of arrival.
+END_INVALID = (-1, -1, END_TS, None)
+
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, {key} {type}, {count} bigint"
 
 
@@ -179,6 +182,27 @@ def stream_hot_items(spark: SparkSession, data_dir: str, max_files: int | None =
     return before_end(read_batches(spark, replay.path("out"), "window_end timestamp, rank int, item_id bigint, view_count bigint"))
 
 
+def invalid_counts_stream(archive: DataFrame, delay: str = "1 second") -> DataFrame:
+    """Invalid messages of a streaming archive per hour of arrival and reason."""
+    parsed = parse_stage(archive)
+    bad = keep_rows(parsed, F.col("error").isNotNull(), [*MESSAGE_KEY, "kafka_ts", "error"])
+    once = with_delay(bad, "kafka_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    hourly = once.groupBy(F.window("kafka_ts", "1 hour"), "error").agg(F.count(F.lit(1)).alias("messages"))
+    return hourly.select(F.col("window.start").alias("window_start"), "error", "messages")
+
+
+def stream_invalid_message_counts(spark: SparkSession, data_dir: str, max_files: int | None = None, base: str = "") -> DataFrame:
+    """Hourly counts of invalid messages by reason, each hour emitted once it has passed.
+
+    With ``base``, the folder of a run that was stopped, it goes on where that run was.
+    """
+    source = table_source(data_dir, "behavior_topic", ARCHIVE_SCHEMA, END_INVALID, max_files)
+    replay = Replay(spark, "stream-invalid-messages", {"topic": source}, base=base)
+    out = replay.path("out")
+    replay.run_to_end(lambda s: append_to_parquet(invalid_counts_stream(s["topic"]), out, replay.checkpoint))
+    return before_end(spark.read.parquet(out), "window_start")
+
+
 def ingest_behavior_topic(spark: SparkSession, data_dir: str, max_files: int | None = None, base: str = "") -> DataFrame:
     """Load the topic as a stream into a typed table, quarantining invalid messages.
 
