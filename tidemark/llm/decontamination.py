@@ -1,16 +1,15 @@
 """Find benchmark items inside documents, also where some of their words were changed.
 
 An item is in a document if a passage there can be turned into it by inserting, deleting
-or replacing at most a fifth of the item's words. The search works on word hashes:
-
-* Every passage of an item's size is a candidate window if it holds enough of the three-
-  word runs that the benchmark consists of. Each edit breaks at most three of an item's
-  runs, so a passage within the limit is never dropped.
-* CGK embedding: a pointer walks over the window's words, and whether it moves on
-  depends on a random bit of the step and the word. After an edit two walks fall back
-  into step, so texts at a small edit distance become sequences at a small Hamming
-  distance. Hashes of a few sampled steps of several walks are looked up among those of
-  the items; the repetitions bring the chance to miss a match down.
+or replacing at most a fifth of the item's words. The search works on word hashes and
+finds every such passage, whatever the item's length:
+
+* Each edit breaks at most three of an item's runs of three words, so a passage within
+  the limit shares a known number of runs with the item. Each edit also shifts what
+  follows by at most one word, so the distances between a run's places in the document
+  and in the item differ by no more than the edits allowed.
+* All runs that a document shares with the items are looked up, and sorted by item and
+  distance. Where enough of them lie close together, the item may be in the document.
 * The edit distance of each pair found this way is computed exactly.
 
 The items travel to the tasks in blocks of bounded size; the documents are not shuffled.
@@ -19,7 +18,6 @@ The items travel to the tasks in blocks of bounded size; the documents are not s
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +31,8 @@ MAX_EDITS = 0.2
 #: Items sent to the tasks at once; more are searched for in further passes.
 BLOCK_ITEMS = 5_000
 CHUNK_BYTES = 1 << 21
-WALKS = 5
-TABLES = 10
-SAMPLED = 4
-#: A window is tried at every second word from this size on, at every third from twice it.
-STRIDE = 20
-#: Items whose sizes differ by less than this factor share a window size.
-SIZE_STEP = 1.12
+#: Shared runs that are held at once; where there are more, the items are taken in parts.
+MAX_SHARED = 1 << 22
 
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _ODD, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -71,24 +64,6 @@ def runs_of_three(words: np.ndarray) -> np.ndarray:
     return _mix(words[:-2] + words[1:-1] * np.uint64(3) + words[2:] * np.uint64(9)) if len(words) > 2 else words[:0]
 
 
-def sketch(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, steps: int) -> np.ndarray:
-    """``WALKS * TABLES`` keys of each window of ``words`` given by its start and size."""
-    draw = np.random.default_rng(steps)
-    keys = np.zeros((WALKS * TABLES, len(starts)), np.uint64)
-    for walk in range(WALKS):
-        coin = draw.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
-        at = np.zeros(len(starts), np.int64)
-        chosen = [(walk * TABLES + t, set(draw.choice(steps, min(SAMPLED, steps), replace=False).tolist())) for t in range(TABLES)]
-        for step in range(steps):
-            inside = at < sizes
-            word = np.where(inside, words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
-            for table, sampled in chosen:
-                if step in sampled:
-                    keys[table] = _mix(keys[table] + word + np.uint64(step + 1))
-            at += inside & ((word * coin[step]) >> np.uint64(63)).astype(bool)
-    return keys
-
-
 def best_place(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """The least number of edits between ``item`` and a passage of ``words``, its first word and end."""
     one = np.int64(1) << 32
@@ -102,41 +77,47 @@ def best_place(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(row[end] >> 32), int(row[end] & (one - 1)), end
 
 
-@dataclass
-class _Size:
-    window: int
-    steps: int
-    least_runs: int
-    keys: list[np.ndarray]
-    items: list[np.ndarray]
-
-
 class Benchmark:
     """A block of items, indexed for the search."""
 
     def __init__(self, items: list[tuple[object, str]]):
         hashed = [(i, word_hashes((text or "").encode("utf-8", "replace"))[0]) for i, text in items]
-        hashed = sorted((x for x in hashed if len(x[1]) > 2), key=lambda x: len(x[1]))
+        hashed = [x for x in hashed if len(x[1]) > 2]
         self.ids, self.words = [i for i, _ in hashed], [w for _, w in hashed]
+        lengths = np.array([len(w) for w in self.words], np.int64)
+        self.limits = (MAX_EDITS * lengths).astype(np.int64)
+        self.least_runs = np.maximum(1, lengths - 2 - 3 * self.limits)
+        self.longest = int(lengths.max(initial=0))
         runs = np.concatenate([runs_of_three(w) for w in self.words]) if hashed else np.zeros(0, np.uint64)
         self.shift = np.uint64(64 - max(16, int(len(runs) * 64).bit_length()))
         self.has_run = np.zeros(1 << int(np.uint64(64) - self.shift), bool)
         self.has_run[runs >> self.shift] = True
-        self.runs = np.unique(runs)
-        self.sizes = []
-        lengths, first = np.array([len(w) for w in self.words], np.int64), 0
-        everything = np.concatenate(self.words) if hashed else runs
-        offsets = np.cumsum(lengths) - lengths
-        while first < len(lengths):
-            low = int(lengths[first])
-            last = int(np.searchsorted(lengths, max(low, int(low * SIZE_STEP)), side="right"))
-            own = np.arange(first, last)
-            window = int(lengths[first:last].mean().round())
-            least = min(max(1, n - 2 - 3 * int(MAX_EDITS * n) - abs(n - window)) for n in set(lengths[own].tolist()))
-            keys = sketch(everything, offsets[own], lengths[own], 2 * low)
-            order = keys.argsort(axis=1)
-            self.sizes.append(_Size(window, 2 * low, least, list(np.take_along_axis(keys, order, 1)), list(own[order])))
-            first = last
+        self.runs, number = np.unique(runs, return_inverse=True)
+        item = np.repeat(np.arange(len(hashed)), lengths - 2)
+        place = np.arange(len(runs)) - np.repeat(np.cumsum(lengths - 2) - (lengths - 2), lengths - 2)
+        keys = number * len(hashed) + item
+        order = keys.argsort(kind="stable")
+        self.keys, self.items, self.places = keys[order], item[order], place[order]
+
+    def _candidates(self, at: np.ndarray, number: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items that may be in the texts, and where their first words would be.
+
+        ``at`` are the places of known runs, ``number`` says which runs they are.
+        """
+        count = len(self.words)
+        within = lambda first, last: (np.searchsorted(self.keys, number * count + first), np.searchsorted(self.keys, number * count + last))
+        low, high = within(0, count)
+        parts = min(count, 1 + int((high - low).sum()) // MAX_SHARED)
+        for part in range(parts):
+            low, high = within(part * count // parts, (part + 1) * count // parts)
+            many = high - low
+            shared = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            pairs = np.sort((self.items[shared] << 40) + np.repeat(at, many) - self.places[shared])
+            item = pairs >> 40
+            last = np.arange(len(pairs)) + self.least_runs[item] - 1
+            near = pairs[np.minimum(last, len(pairs) - 1)] - pairs <= self.limits[item]
+            pairs = np.unique(pairs[near & (last < len(pairs))])
+            yield pairs >> 40, pairs & ((1 << 40) - 1)
 
     def search(self, texts: list[bytes]) -> list[tuple[int, object, int, int, int, int]]:
         """``text number, item id, edits, item words, start, end`` of every item found, at its best place in the text."""
@@ -144,33 +125,27 @@ class Benchmark:
         if len(words) < 3:
             return []
         runs = runs_of_three(words)
-        hit = self.has_run[runs >> self.shift]
-        maybe = np.flatnonzero(hit)
-        hit[maybe] = self.runs[np.minimum(np.searchsorted(self.runs, runs[maybe]), len(self.runs) - 1)] == runs[maybe]
-        if not hit.any():
-            return []
+        at = np.flatnonzero(self.has_run[runs >> self.shift])
+        number = np.searchsorted(self.runs, runs[at])
+        known = self.runs[np.minimum(number, len(self.runs) - 1)] == runs[at] if len(at) else np.zeros(0, bool)
+        at, number = at[known], number[known]
         text_ends = np.cumsum([len(t) + 1 for t in texts])
         last_word = np.searchsorted(starts, text_ends)  # of each text, exclusive
-        so_far = np.concatenate(([0], np.cumsum(hit), [hit.sum()] * 2))  # by word
+        # Texts are set so far apart that runs of two texts are never taken for one passage.
+        apart = np.arange(1, len(texts) + 1) * 2 * self.longest
+        text_starts = np.concatenate(([0], last_word[:-1])) + apart - self.longest
         found: dict[tuple[int, int], list[int]] = {}
-        for size in self.sizes:
-            held = so_far[np.minimum(np.arange(len(words)) + size.window - 2, len(hit))] - so_far[: len(words)]
-            at = np.flatnonzero(held >= size.least_runs)
-            at = at[at % (1 + size.window // STRIDE) == 0]
-            text = np.searchsorted(last_word, at, side="right")
-            keys = sketch(words, at, np.minimum(size.window, last_word[text] - at), size.steps)
-            for key, known, items in zip(keys, size.keys, size.items):
-                low, high = np.searchsorted(known, key), np.searchsorted(known, key, side="right")
-                for k in np.flatnonzero(high > low):
-                    for item in items[low[k] : high[k]]:
-                        found.setdefault((int(text[k]), int(item)), []).append(int(at[k]))
+        for items, places in self._candidates(at + apart[np.searchsorted(last_word, at, side="right")], number):
+            text = np.searchsorted(text_starts, places, side="right") - 1
+            for key in zip(text.tolist(), items.tolist(), (places - apart[text]).tolist()):
+                found.setdefault(key[:2], []).append(key[2])
         rows = []
         for (text, item), places in sorted(found.items()):
             n, first = len(self.words[item]), int(last_word[text - 1]) if text else 0
-            limit, best, places = int(MAX_EDITS * n), None, sorted(set(places))
-            while places:  # windows that overlap are checked together
+            limit, best = int(self.limits[item]), None
+            while places:  # passages that overlap are checked together
                 k = next((k for k in range(1, len(places)) if places[k] - places[k - 1] > n), len(places))
-                low, high = max(first, places[0] - limit - n // 4), min(int(last_word[text]), places[k - 1] + n + limit + n // 4)
+                low, high = max(first, places[0] - limit), min(int(last_word[text]), places[k - 1] + n + 2 * limit)
                 edits, a, b = best_place(self.words[item], words[low:high])
                 if edits <= limit and (best is None or edits < best[0]):
                     best = edits, low + a, low + b
