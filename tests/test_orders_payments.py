@@ -78,6 +78,12 @@ def test_match_window_bounds(spark):
     assert sorted(_secs(x.receipt_ts) for x in match_within(p, r).collect()) == [70, 130]
 
 
+def test_matches_many_hours_apart(spark):
+    p, r = _sides(spark, [("t", 50_000)], [("t", s) for s in (29_999, 30_000, 42_000, 58_000, 70_000, 70_001)])
+    assert sorted(_secs(x.receipt_ts) for x in match_within(p, r, 20_000).collect()) == [30_000, 42_000, 58_000, 70_000]
+    assert sorted(x.status for x in reconcile(p, r, 20_000).collect()) == ["matched"] * 4 + ["unmatched_receipt"] * 2
+
+
 def brute_one_to_one(rows, tolerance=5):
     """Sequential reference over (ts, side, payload) rows of one id, pays (side 0) first in a second."""
     out, pending = [], None

@@ -24,7 +24,7 @@ ORDER_TABLE = "order_events"
 RECEIPT_TABLE = "pay_receipts"
 TOLERANCE = 5
 MATCH_WINDOW = 30
-#: Seconds of one id that are compared in one task.
+#: Seconds of one id that are compared in one task, or more if rows further apart can match.
 STRETCH = 3600
 
 RESULT_COLUMNS = ["tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status"]
@@ -59,7 +59,7 @@ def _beside(pays: DataFrame, receipts: DataFrame, seconds: int) -> DataFrame:
     """
     rows = pays.select("tx_id", F.lit(0).alias("side"), F.col("pay_s").alias("t"), "order_id", F.lit(None).cast("string").alias("pay_channel"))
     rows = rows.unionByName(receipts.select("tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"), F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
-    stretch = lambda shift: F.floor((F.col("t") + shift) / STRETCH)
+    stretch = lambda shift: F.floor((F.col("t") + shift) / max(STRETCH, seconds))
     rows = rows.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(0), stretch(-seconds), stretch(seconds)))))
     around = Window.partitionBy("tx_id", "stretch").orderBy("t").rangeBetween(-seconds, seconds)
     return rows.select(
