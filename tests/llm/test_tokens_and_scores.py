@@ -1,5 +1,6 @@
 """Token counts and files against the tokenizers themselves; scores on held-out documents."""
 
+import itertools
 import random
 import zlib
 
@@ -80,6 +81,13 @@ def _labelled(spark):
     return table.select("doc_id", "text"), table.select("doc_id", "quality", "toxic")
 
 
+def test_rare_insults_join_the_lexicon(spark):
+    common = " ".join("".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyzäöü", repeat=3), 20_100))
+    rows = [(f"{common} {'blockhead' if i < 25 else ''}", 1.0) for i in range(30)] + [(common, 0.0)] * 30
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label double"))
+    assert lexicon[b"blockhead"] > toxicity.STRONG and lexicon[b"abc"] == 0
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality_model, "quality")])
 def test_scores_of_held_out_documents(spark, module, label):
     docs, labels = _labelled(spark)

@@ -25,8 +25,6 @@ from tidemark.llm.labelled import MAX_LABELLED, held_out, training_texts
 from tidemark.session import add_package
 
 TOXIC_FROM = 0.3
-#: The most terms of toxic documents that are compared with the others, commonest first.
-MAX_TERMS = 20_000
 #: A term joins the lexicon if its log-likelihood ratio between toxic and other documents
 #: is above this: about one chance in ten million for a term that does not differ.
 MIN_RATIO = 28.0
@@ -94,19 +92,23 @@ def features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
 
 
 def _count(texts: DataFrame, terms_in: Callable[[set[bytes]], set[bytes]]) -> DataFrame:
-    """``term, n``: in how many of the sample's ``texts`` each term occurs."""
+    """``term, toxic, other``: in how many toxic and other texts of the sample each term occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(terms_in(set(words_of((text or "").encode("utf-8", "replace")))))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["term", "n"])
+            counts: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[int(label)].update(terms_in(set(words_of((text or "").encode("utf-8", "replace")))))
+            for label, n in enumerate(counts):
+                columns = [pa.array(list(n), pa.binary()), pa.array([label] * len(n), pa.int32()), pa.array(list(n.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["term", "label", "n"])
 
-    return texts.select("text").mapInArrow(run, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    of = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+    counted = texts.select("text", "label").mapInArrow(run, "term binary, label int, n long")
+    return counted.groupBy("term").agg(of(1).alias("toxic"), of(0).alias("other"))
 
 
-def learn_lexicon(texts: DataFrame, most: int = MAX_TERMS) -> Lexicon:
+def learn_lexicon(texts: DataFrame) -> Lexicon:
     """Weights of the terms that set toxic documents apart, from a sample ``text, label``.
 
     A word that begins like a toxic term but is no more common in toxic documents than
@@ -116,21 +118,14 @@ def learn_lexicon(texts: DataFrame, most: int = MAX_TERMS) -> Lexicon:
     toxic, other = n_of.get(True, 0), n_of.get(False, 0)
     if not toxic or not other:
         return Lexicon({})
-    pairs = lambda df: {bytes(r["term"]): r["n"] for r in df.collect()}
-    every = lambda words: {t for w in words for t in terms_of(w)}
-    a = pairs(_count(texts.where("label = 1"), every).where("n >= 5").orderBy(F.desc("n"), "term").limit(most))
-    b = pairs(_count(texts.where("label = 0"), lambda words: every(words) & a.keys()))
     weight = lambda x, y: float(np.log((x + 0.5) / (toxic + 1) * (other + 1) / (y + 0.5)))
-
-    def ratio(x: int, y: int) -> float:
-        expected = (x + y) * toxic / (toxic + other)
-        return 2 * (x * np.log(x / expected) + (y * np.log(y / (x + y - expected)) if y else 0)) if x > expected else 0.0
-
-    found = {t: weight(n, b.get(t, 0)) for t, n in a.items() if ratio(n, b.get(t, 0)) >= MIN_RATIO}
+    weights = lambda df: {bytes(r["term"]): weight(r["toxic"], r["other"]) for r in df.collect()}
+    x, y = F.col("toxic"), F.col("other")
+    expected = (x + y) * (toxic / (toxic + other))
+    ratio = 2 * (x * F.log(x / expected) + F.when(y > 0, y * F.log(y / (x + y - expected))).otherwise(0.0))
+    found = weights(_count(texts, lambda words: {t for w in words for t in terms_of(w)}).where((x > expected) & (ratio >= MIN_RATIO)))
     alike = lambda words: {w + b" " for w in words if not found.keys().isdisjoint(terms_of(w))}
-    x = pairs(_count(texts.where("label = 1"), alike).limit(most))
-    y = pairs(_count(texts.where("label = 0"), alike).where("n >= 3").orderBy(F.desc("n"), "term").limit(most))
-    return Lexicon({t: weight(x.get(t, 0), n) for t, n in y.items()} | found)
+    return Lexicon(weights(_count(texts, alike).where(y >= 3)) | found)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> tuple[Lexicon, Trees, Steps]:
