@@ -73,6 +73,14 @@ def test_groups_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_group_keeps_a_row_whatever_its_ids(spark):
+    rows = [(None, "only here and nowhere else"), (None, "twice without an id"), (None, "twice without an id"), (None, "also with an id"), (4, "also with an id")]
+    rows += [(5, "one text of this id"), (5, "quite another text here"), (6, "quite another text here"), (7, "one text of this id")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(None, "only here and nowhere else"), (None, "twice without an id"), (4, "also with an id"), (5, "one text of this id"), (5, "quite another text here")]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_counts_of_the_quality_rules(spark):
     rng = random.Random(7)
     parts = ["a", "b", "c", "Dé", "é#", " ", "  ", "\n", "\t", "|", "$$$", "\x0b", "\x1c", "x y z"]

@@ -59,14 +59,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+        more = batch.schema.names[2:]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]], names=["doc_id", "print", *more])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, print`` of every row of ``docs``; the fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, **more: Column) -> DataFrame:
+    """``doc_id, print`` of every row of ``docs``, and ``more`` long columns; the fingerprint as a signed long."""
     add_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(lambda batches: _fingerprints(batches, shingle_words), "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(c.alias(name) for name, c in more.items()))
+    schema = ", ".join(f"{name} long" for name in ("doc_id", "print", *more))
+    return rows.mapInArrow(lambda batches: _fingerprints(batches, shingle_words), schema)
 
 
 def _keys(bit: int) -> Column:
@@ -118,11 +120,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_first(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
 
-    Of repeated rows of this ``doc_id``, one stays. Rows without a ``doc_id`` go.
+    Rows without a ``doc_id`` come last. Different texts that share a ``doc_id`` are
+    documents of their own, told apart by a hash of the text; of repeated rows, one stays.
     """
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(at := free_name(docs, "kept_id"))).agg(F.count("*").alias("rows"))
-    kept = write_table(kept, run_dir(docs.sparkSession, "simhash"), "kept")
+    folder = run_dir(docs.sparkSession, "simhash")
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    rows = fingerprints(docs, text_hash=text_hash).groupBy("print", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows"))
+    distinct = write_table(rows.groupBy("print").agg(least.alias("first")), folder, "distinct")
+    groups = connected_components(linked_prints(distinct.select("print")), folder)
+    named = distinct.join(groups, F.col("print") == F.col("node"), "left")
+    firsts = named.groupBy(F.coalesce("component", "print")).agg(F.min("first").alias("first"))
+    at, key = free_name(docs, "kept_id"), free_name(docs, "kept_hash")
+    kept = write_table(firsts.select(F.col("first.doc_id").alias(at), F.col("first.text_hash").alias(key), F.col("first.rows").alias("rows")), folder, "kept")
     # Both sides grow with the corpus, so neither is broadcast, however small it is today.
-    first = docs.join(kept.hint("merge"), F.col("doc_id") == F.col(at), "left_semi")
-    return first if kept.where("rows > 1").isEmpty() else first.dropDuplicates(["doc_id"])
+    same = F.col("doc_id").eqNullSafe(F.col(at)) & (text_hash == F.col(key))
+    first = docs.join(kept.select(at, key).hint("merge"), same, "left_semi")
+    return first if kept.where("rows > 1").isEmpty() else first.withColumn(key, text_hash).dropDuplicates(["doc_id", key]).drop(key)
