@@ -34,6 +34,10 @@ CHUNK_BYTES = 1 << 21
 #: Shared runs that are held at once; where there are more, the items are taken in parts.
 MAX_SHARED = 1 << 22
 
+#: Code points of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer,
+#: Chinese and Japanese. First and last of each range.
+UNSPACED = np.array([(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)])
+
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _ODD, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _POWERS: list[np.ndarray] = []
@@ -44,9 +48,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _unspaced(text: np.ndarray) -> np.ndarray:
+    """Starts and ends of the characters of ``UNSPACED`` in UTF-8 bytes."""
+    at = np.flatnonzero(text >= 0xE0)
+    size = np.where(text[at] >= 0xF0, 4, 3)
+    at, size = at[at + size <= len(text)], size[at + size <= len(text)]
+    low = lambda k: text[at + k].astype(np.int64) & 63
+    code = ((text[at].astype(np.int64) & 15) << 12) | (low(1) << 6) | low(2)
+    long = size == 4
+    code[long] = (code[long] << 6) | (text[at[long] + 3] & 63)
+    k = np.searchsorted(UNSPACED[:, 0], code, side="right") - 1
+    own = (k >= 0) & (code <= UNSPACED[k, 1])
+    return np.concatenate((at[own], at[own] + size[own]))
+
+
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end of every word (letters and digits, A-Z as a-z) of ``data``.
 
+    In scripts without spaces, each character is a word.
     Running sums of bytes times rising powers give every word's polynomial hash at once.
     """
     letters = np.frombuffer(data.lower(), np.uint8)
@@ -55,6 +74,9 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         _POWERS[:] = [np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(size, base, np.uint64)))) for base in (_ODD, _INVERSE)]
     edge = np.flatnonzero(np.diff(_LETTER[letters].astype(np.int8), prepend=0, append=0))
     starts, ends = edge[::2], edge[1::2]
+    if len(own := _unspaced(letters)):
+        cuts = np.setdiff1d(own, edge)
+        starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * _POWERS[0][: len(letters)])))
     return _mix((sums[ends] - sums[starts]) * _POWERS[1][starts]), starts, ends
 
