@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, mixing, personal_data, quality_model, quality_rules, secrets, simhash, token_counts, token_files, toxicity
+from tidemark.llm import (
+    decontamination,
+    language,
+    middle,
+    mixing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    whitening,
+)
 from tidemark.llm.spans import digest
 from tidemark.llm.tokenizers import tokenizer_path
 from tidemark.session import read_table, run_dir
@@ -76,3 +90,29 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the document holds e-mail and IP addresses, card and phone numbers."""
     docs = read_table(spark, data_dir, "documents")
     return digest(personal_data.find_personal_data(docs, personal_data.fit(docs)), tuple(personal_data.KINDS))
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document as a fill-in-the-middle example: its form, parts and hash, and that of the text restored from it."""
+    made = middle.rearrange(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    restored = middle.restore(F.col("example.form"), F.col("example.output"))
+    return made.select("doc_id", *(f"example.{c}" for c in ("n", "form", "prefix_chars", "middle_chars")),
+                       digest(F.col("example.output")).alias("output_sha256"), digest(restored).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document's language, how near it is to that language's texts, and whether it is too far from them."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", language.held_out().alias("held_out"), language.detect(F.col("text"), language.fit(docs)).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def white_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each usable embedding and principal component, with the whitened value."""
+    rows = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(rows)
+    white = whitening.whiten(rows.select("vec_id", "embedding"), model).select("vec_id", "white.deviation", F.posexplode("white.components").alias("place", "whitened"))
+    shares = F.array(*(F.lit(float(e / model.total)) for e in model.values)) if len(model.values) else F.array().cast("array<double>")
+    return white.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(shares, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
