@@ -11,7 +11,9 @@ are the labels, with the marks that the patterns insist on hidden half of the ti
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,14 @@ from tidemark.session import add_package
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_REGIONS = 600
+MAX_DOCUMENTS = 2_000
 #: The most tokens in a span, and words kept around digits and @ signs.
 MAX_TOKENS = 16
 AROUND = 2
+#: The most characters in a span of the model; no address is longer.
+MAX_CHARS = 320
+#: Tokens whose spans are scored together.
+BLOCK = 4096
 #: How much more a span must score than its tokens on their own, in natural log units.
 MARGIN = 1.5
 
@@ -96,74 +103,111 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def features(span: str, left: str, right: str, hide: bool = False) -> list[float]:
-    """What a whole span looks like; ``hide`` leaves out its plus sign and check digit."""
-    digits, n = _digits(span), len(span)
-    groups = re.findall("[0-9]+", span)
-    letters = sum(c.isalpha() for c in span)
-    return [
-        1.0,
-        "@" in span,
-        span.count("@") == 1 and "." in span.partition("@")[2] and " " not in span,
-        letters / n,
-        len(groups) == 4 and span.count(".") == 3 and n == len(digits) + 3,
-        bool(groups) and max(map(len, groups)) <= 3,
-        not letters and 7 <= len(digits) < 10,
-        not letters and 10 <= len(digits) <= 12,
-        not letters and 13 <= len(digits) <= 15,
-        not letters and 16 <= len(digits) <= 19,
-        not hide and span[0] == "+",
-        "(" in span and ")" in span,
-        span.count("(") != span.count(")"),
-        not letters and len(groups) >= 3 and ("-" in span or " " in span),
-        not hide and len(digits) >= 13 and luhn(digits),
-        left[-1:].isalnum() or right[:1].isalnum(),
-        left[-1:] in "+.@-(" and bool(left),
-        right[:1] in "@-)" and bool(right),
-    ]
+def features(codes: np.ndarray, a: np.ndarray, b: np.ndarray, hide: bool = False) -> np.ndarray:
+    """What the whole spans from ``a`` to ``b`` look like, one row each.
+
+    ``codes`` are a text's code points. ``hide`` leaves out a span's plus sign and check digit.
+    """
+    found, place = np.unique(codes, return_inverse=True)
+    found = [chr(c) for c in found]
+    each = lambda test: np.array([test(c) for c in found])[place]
+    before = lambda numbers: np.append(0, np.cumsum(numbers))
+    within = lambda numbers: (sums := before(numbers))[b] - sums[a]
+    count = lambda mark: within(codes == ord(mark))
+
+    digit = (codes >= 48) & (codes <= 57)
+    value = np.where(digit, codes.astype(int) - 48, 0)
+    doubled = value * 2 - 9 * (value > 4)
+    odd = before(digit)[1:] % 2 == 1
+    checks = np.where(before(digit)[b] % 2 == 1, within(np.where(odd, value, doubled)), within(np.where(odd, doubled, value)))
+    earlier = np.concatenate([np.zeros(3, bool), digit])
+    groups = within(digit & ~earlier[2:-1])
+    long_groups = within(digit & earlier[2:-1] & earlier[1:-2] & earlier[:-3])
+    digits, letters, length = within(digit), within(each(str.isalpha)), b - a
+    at, dots, spaces, opened, closed = map(count, "@. ()")
+    last_at = np.maximum.accumulate(np.where(codes == ord("@"), np.arange(len(codes)), 0))[b - 1]
+    dots_after = (sums := before(codes == ord(".")))[b] - sums[last_at]
+    beside = np.concatenate([[0], codes, [0]])
+    left, right = beside[a], beside[b + 1]
+    alnum = np.concatenate([[False], each(str.isalnum), [False]])
+    number = letters == 0
+    return np.stack([
+        np.ones(len(a)),
+        at > 0,
+        (at == 1) & (dots_after > 0) & (spaces == 0),
+        letters / length,
+        (groups == 4) & (dots == 3) & (length == digits + 3),
+        (groups > 0) & (long_groups == 0),
+        number & (digits >= 7) & (digits < 10),
+        number & (digits >= 10) & (digits <= 12),
+        number & (digits >= 13) & (digits <= 15),
+        number & (digits >= 16) & (digits <= 19),
+        (codes[a] == ord("+")) & (not hide),
+        (opened > 0) & (closed > 0),
+        opened != closed,
+        number & (groups >= 3) & ((spaces > 0) | (count("-") > 0)),
+        (digits >= 13) & (checks % 10 == 0) & (not hide),
+        alnum[a] | alnum[b + 1],
+        np.isin(left, [ord(c) for c in "+.@-("]),
+        np.isin(right, [ord(c) for c in "@-)"]),
+    ], axis=1).astype(float)
 
 
 N_FEATURES = 18
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def candidates(codes: np.ndarray, bounds: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """First token and end of each span that starts with a token from ``first`` to ``last``.
+
+    Token ``i`` lies between ``bounds[i]`` and ``bounds[i + 1]``. A span neither begins nor
+    ends with white space, holds an @ sign or four digits, and is at most ``MAX_CHARS`` long.
+    """
+    bounds = bounds[first : last + MAX_TOKENS + 1]
+    head = codes[bounds[:-1]]
+    digit = (head >= 48) & (head <= 57)
+    useful = np.append(0, np.cumsum(4 * (head == ord("@")) + np.diff(bounds) * digit))
+    space = np.array([chr(c).isspace() for c in head])
+    i, j = np.arange(min(last - first, len(head)))[:, None], np.arange(1, MAX_TOKENS + 1)[None]
+    i, j = (x.ravel() for x in np.broadcast_arrays(i, i + j))
+    i, j = i[j <= len(head)], j[j <= len(head)]
+    fits = (useful[j] - useful[i] >= 4) & ~space[i] & ~space[j - 1] & (bounds[j] - bounds[i] <= MAX_CHARS)
+    return i[fits] + first, j[fits] + first
+
+
+def token_bounds(text: str) -> np.ndarray:
+    """Where each token starts, and the text's end."""
+    return np.array([*(m.start() for m in _TOKEN.finditer(text)), len(text)])
+
+
 class Region:
-    """A stretch's tokens, candidate spans and their features."""
+    """A short stretch's tokens, candidate spans and their features."""
 
     def __init__(self, text: str, hide: bool = False):
-        self.tokens = [(m.start(), m.end()) for m in _TOKEN.finditer(text)]
-        useful = np.cumsum([0, *(4 * (text[a] == "@") + (b - a) * text[a].isdigit() for a, b in self.tokens)])
-        space = [text[a].isspace() for a, _ in self.tokens]
-        self.spans = [
-            (i, j) for i in range(len(self.tokens)) if not space[i]
-            for j in range(i + 1, min(i + MAX_TOKENS, len(self.tokens)) + 1) if useful[j] - useful[i] >= 4 and not space[j - 1]
-        ]
-        cut = lambda i, j: (self.tokens[i][0], self.tokens[j - 1][1])
-        self.x = np.array([features(text[a:b], text[:a], text[b:], hide) for a, b in (cut(*s) for s in self.spans)], float).reshape(-1, N_FEATURES)
-
-    def forward(self, scores: np.ndarray, best: bool = False) -> tuple[np.ndarray, list]:
-        """Sums (or maxima, with the way there) of the scores of all segmentations up to each token.
-
-        A token outside any span scores 0.
-        """
-        total, way = np.zeros(len(self.tokens) + 1), [None] * (len(self.tokens) + 1)
+        codes, self.bounds = _codes(text), token_bounds(text)
+        i, j = candidates(codes, self.bounds, 0, len(self.bounds) - 1)
+        self.spans = list(zip(i.tolist(), j.tolist()))
+        self.x = features(codes, self.bounds[i], self.bounds[j], hide)
+
+    def forward(self, scores: np.ndarray) -> np.ndarray:
+        """Sums of the scores of all segmentations up to each token; one outside any span scores 0."""
+        total = np.zeros(len(self.bounds))
         ending: dict[int, list[int]] = {}
         for k, (_, j) in enumerate(self.spans):
             ending.setdefault(j, []).append(k)
         for j in range(1, len(total)):
             total[j] = total[j - 1]
             for k in ending.get(j, ()):
-                s = total[self.spans[k][0]] + scores[k]
-                if best:
-                    if s.max() > total[j] + MARGIN:
-                        total[j], way[j] = s.max() - MARGIN, (k, int(s.argmax()))
-                else:
-                    total[j] = np.logaddexp(total[j], np.logaddexp.reduce(s))
-        return total, way
+                total[j] = np.logaddexp(total[j], np.logaddexp.reduce(total[self.spans[k][0]] + scores[k]))
+        return total
 
     def expected(self, weights: np.ndarray) -> np.ndarray:
         """How likely each span of each kind is among all segmentations."""
         scores = self.x @ weights
-        alpha, _ = self.forward(scores)
+        alpha = self.forward(scores)
         beta = np.zeros(len(alpha))
         starting: dict[int, list[int]] = {}
         for k, (i, _) in enumerate(self.spans):
@@ -186,9 +230,9 @@ def train(texts: list[str], passes: int = 12, rate: float = 0.4, l2: float = 0.0
         if not region.spans:
             continue
         truth, at = np.zeros((len(region.spans), len(KINDS))), {s: k for k, s in enumerate(region.spans)}
-        first, last = {a: i for i, (a, _) in enumerate(region.tokens)}, {b: i + 1 for i, (_, b) in enumerate(region.tokens)}
+        token = {a: i for i, a in enumerate(region.bounds.tolist())}
         for a, kind, b in base_spans(text):
-            if (k := at.get((first.get(a), last.get(b)))) is not None:
+            if (k := at.get((token.get(a), token.get(b)))) is not None:
                 truth[k, kind] = 1
         examples.append((region, truth))
     for _ in range(passes):
@@ -199,39 +243,75 @@ def train(texts: list[str], passes: int = 12, rate: float = 0.4, l2: float = 0.0
     return weights
 
 
+def best_spans(text: str, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``start, kind, end`` of the spans in the highest-scoring segmentation, last one first.
+
+    Spans are scored ``BLOCK`` tokens at a time, so a long text takes time and memory in
+    proportion to its length.
+    """
+    codes, bounds = _codes(text), token_bounds(text)
+    total, way, done = [0.0] * len(bounds), {}, 0
+
+    def settle(until: int) -> None:
+        """Let the totals up to a token include those of leaving tokens outside any span."""
+        nonlocal done
+        for j in range(done + 1, until + 1):
+            if total[j - 1] >= total[j]:
+                total[j] = total[j - 1]
+                way.pop(j, None)
+        done = max(done, until)
+
+    for first in range(0, len(bounds) - 1, BLOCK):
+        i, j = candidates(codes, bounds, first, first + BLOCK)
+        if not len(i):
+            continue
+        low = max(0, int(bounds[first]) - 1)
+        part = codes[low : bounds[j.max()] + 1]
+        scores = features(part, bounds[i] - low, bounds[j] - low) @ weights
+        better = np.flatnonzero(scores.max(axis=1) > MARGIN)  # others never beat leaving their tokens alone
+        for start, end, score, kind in zip(i[better].tolist(), j[better].tolist(), scores[better].max(axis=1).tolist(), scores[better].argmax(axis=1).tolist()):
+            settle(start)
+            if total[start] + score - MARGIN > total[end]:
+                total[end], way[end] = total[start] + score - MARGIN, (start, kind)
+    settle(len(bounds) - 1)
+    j = len(bounds) - 1
+    while j:
+        if j in way:
+            i, kind = way[j]
+            yield int(bounds[i]), kind, int(bounds[j])
+            j = i
+        else:
+            j -= 1
+
+
 def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
     """The base spans of a text, and the model's that touch none of them."""
     base = base_spans(text)
-    found = list(base)
+    found, starts = list(base), [a for a, _, _ in base]
+    reach = list(accumulate((b for _, _, b in base), max))  # how far the base spans up to each one go
     for low, high in regions(text):
-        region = Region(text[low:high])
-        if not region.spans:
-            continue
-        _, way = region.forward(region.x @ weights, best=True)
-        j = len(region.tokens)
-        while j:
-            if way[j] is None:
-                j -= 1
-                continue
-            k, kind = way[j]
-            i, end = region.spans[k]
-            a, b = low + region.tokens[i][0], low + region.tokens[end - 1][1]
-            if not any(s < b and a < e for s, _, e in base):
-                found.append((a, kind, b))
-            j = i
+        for a, kind, b in best_spans(text[low:high], weights):
+            earlier = bisect_left(starts, low + b)
+            if not earlier or reach[earlier - 1] <= low + a:
+                found.append((low + a, kind, low + b))
     return sorted(set(found))
 
 
-def fit(docs: DataFrame, most: int = MAX_REGIONS) -> np.ndarray:
-    """Train on at most ``most`` stretches of text, drawn by a hash of their content."""
+def fit(docs: DataFrame, most: int = MAX_REGIONS, documents: int = MAX_DOCUMENTS) -> np.ndarray:
+    """Train on at most ``most`` stretches of text, of at most ``documents`` texts with digits or @ signs.
+
+    Both are drawn by a hash of their content. Repeated texts count once.
+    """
     add_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text[a:b] for text in batch.column(0).to_pylist() if text for a, b in regions(text) if b - a <= 400]
+            found = [text[a:b] for text in batch.column(0).to_pylist() for a, b in regions(text) if b - a <= 400]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["region"])
 
-    sample = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(cut, "region string").distinct()
+    texts = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("lot")).where(F.col("text").rlike("[0-9@]"))
+    drawn = texts.select("lot").distinct().orderBy("lot").limit(documents).withColumnRenamed("lot", "drawn")
+    sample = texts.join(F.broadcast(drawn), F.col("lot") == F.col("drawn")).select("text").mapInArrow(cut, "region string").distinct()
     return train([r["region"] for r in sample.orderBy(F.xxhash64("region"), "region").limit(most).collect()])
 
 
