@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import boosting, quality_model, token_counts, token_files, toxicity
@@ -55,6 +56,25 @@ def test_token_files_hold_the_tokenizers_ids(spark):
         start += len(ids)
 
 
+def test_long_texts_and_a_full_cache(monkeypatch):
+    name = tokenizer_path("word_bpe_49k.json")
+    encode, rng = encoder(*read_tokenizer(name)), random.Random(4)
+    word = lambda: "".join(rng.choices("abcdeABCé1.,!<>*'", k=rng.randint(1, 9)))
+    texts = [rng.choice(" \n\t\x0b").join(word() for _ in range(rng.randint(0, 400))) for _ in range(60)]
+    words = token_files.WordIds(*read_tokenizer(name))
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 500)
+    monkeypatch.setattr(token_files, "GROUP_BYTES", 300)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), pa.array([t.encode() for t in texts])], names=["doc_id", "text"])
+    got = {i: [] for i in range(60)}
+    of = 0
+    for ids, pieces in token_files._in_groups(iter([batch])):
+        found, counts = words.encode_texts(pieces)
+        for doc_id, some in zip(ids, np.split(found, np.cumsum(counts)[:-1])):
+            got[of] += some.tolist()
+            of += doc_id is not token_files.MORE
+    assert of == 60 and [got[i] for i in range(60)] == [encode([t])[0] for t in texts]
+
+
 def test_trees_and_calibration():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(4000, 5))

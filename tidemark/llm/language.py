@@ -117,13 +117,18 @@ def held_out() -> Column:
 def _sample(docs: DataFrame, most: int, of_language: int) -> DataFrame:
     """``lang, place, text`` of at most ``most`` documents, as many of each language as there are.
 
-    They are drawn by a hash of the id. Their bounded number makes them small enough to
-    broadcast to the documents' scan.
+    They are drawn by a hash of the id: first about twice the number needed, so that a
+    language with most of the documents is not sorted in one task, then the exact number.
+    Both the languages' shares and the drawn ids are bounded, so they can be broadcast.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    order = Window.partitionBy("of").orderBy(F.xxhash64("drawn_id"), "drawn_id")
-    numbered = known.select(F.col("doc_id").alias("drawn_id"), F.col("lang").alias("of")).withColumn("place", F.row_number().over(order))
-    drawn = numbered.where(F.col("place") <= of_language).orderBy("place", "of").limit(most).dropDuplicates(["drawn_id", "of"])
+    known = known.select(F.col("doc_id").alias("drawn_id"), F.col("lang").alias("of"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("lot"))
+    shares = known.groupBy("of").count().orderBy(F.desc("count"), "of").limit(most)
+    shares = shares.select(F.col("of").alias("large"), ((1 << 30) * (2.0 * of_language + 100) / F.col("count")).alias("highest"))
+    few = known.join(F.broadcast(shares), (F.col("of") == F.col("large")) & (F.col("lot") <= F.col("highest")))
+    order = Window.partitionBy("of").orderBy("lot", "drawn_id")
+    drawn = few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= of_language).orderBy("place", "of").limit(most)
+    drawn = drawn.select("drawn_id", "of", "place").dropDuplicates(["drawn_id", "of"])
     return docs.join(F.broadcast(drawn), (F.col("doc_id") == F.col("drawn_id")) & (F.col("lang") == F.col("of"))).select("lang", "place", F.col("text").cast("string").alias("text"))
 
 
