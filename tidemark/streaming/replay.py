@@ -111,7 +111,7 @@ class Replay:
         for key, src in self.sources.items():
             if src.end_row is not None:
                 path = f"{self.base}/end-{key}"
-                self.spark.createDataFrame([], src.schema).write.mode("overwrite").parquet(path)
+                self.spark.createDataFrame([], src.schema).write.mode("ignore").parquet(path)
                 self.controls[key] = path
 
     @property
@@ -150,11 +150,16 @@ class Replay:
             src = self.sources[key]
             self.spark.createDataFrame([src.end_row], src.schema).write.mode("append").parquet(path)
 
-    def run_to_end(self, start: Callable[[dict[str, DataFrame]], object]) -> None:
-        """Run over the stored input, then once more after the end-of-input rows."""
-        self.run(start)
-        self.end_input()
+    def run_to_end(self, start: Callable[[dict[str, DataFrame]], object], ended: bool = True) -> None:
+        """Run over the stored input, then once more after the end-of-input rows.
+
+        Unless the input has ``ended``: what is open then stays open, and a later run with
+        the same ``base`` goes on from there.
+        """
         self.run(start)
+        if ended:
+            self.end_input()
+            self.run(start)
 
 
 def with_delay(df: DataFrame, ts_col: str, delay: str) -> DataFrame:

@@ -21,12 +21,27 @@ from pyspark.sql import types as T
 BATCH_COL = "batch_id"
 
 
-def per_batch(df: DataFrame, root: str, finish: Callable[[DataFrame, int], dict[str, DataFrame]], checkpoint: str, mode: str = "append"):
-    """Start a query that writes ``finish(batch, batch_id)`` outputs per micro-batch."""
+def per_batch(
+    df: DataFrame,
+    root: str,
+    finish: Callable[[DataFrame, int], dict[str, DataFrame]],
+    checkpoint: str,
+    mode: str = "append",
+    trigger: dict | None = None,
+    reused: bool = False,
+):
+    """Start a query that writes ``finish(batch, batch_id)`` outputs per micro-batch.
+
+    ``trigger`` holds the arguments of Spark's ``trigger``; by default the query ends once
+    the available input is used up. ``reused`` says that ``finish`` itself runs jobs over
+    the micro-batch, which is then stored first.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if reused:
+            batch.persist()
         outputs = finish(batch, batch_id)
-        if len(outputs) > 1:  # computed once for all of them
+        if len(outputs) > 1 and not reused:  # computed once for all of them
             batch.persist()
         for name, frame in outputs.items():
             frame.write.mode("overwrite").parquet(f"{root}/{name}/{BATCH_COL}={batch_id}")
@@ -36,7 +51,7 @@ def per_batch(df: DataFrame, root: str, finish: Callable[[DataFrame, int], dict[
         df.writeStream.foreachBatch(sink)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

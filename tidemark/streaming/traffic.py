@@ -154,7 +154,7 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
             uv = logged.groupBy("window_start", "window_end").agg(F.count_distinct("slot").cast("bigint").alias("uv"))
             return {"table": uv}
 
-        return per_batch(pairs, replay.base, finish, replay.checkpoint, mode="update")
+        return per_batch(pairs, replay.base, finish, replay.checkpoint, mode="update", reused=True)
 
     replay.run_to_end(start)
     table = read_batches(spark, replay.path("table"), "window_start timestamp, window_end timestamp, uv bigint", keep_batch=True)
