@@ -142,3 +142,12 @@ def test_reconciliation_shuffles_its_input_once(spark, sf001):
 
     plan = payments.reconcile_payments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_one_id_with_very_many_receipts(spark):
+    """An id whose 300,000 receipts share a few seconds: only real pairs are made."""
+    receipts = receipts_of(spark.range(300_000).selectExpr("'t' AS tx_id", "'card' AS pay_channel", "id % 3 + 1000 AS ts_s"))
+    pays = pays_of(spark.createDataFrame([(1, "pay", "t", 995), (2, "pay", "t", 900)], ORDER_SCHEMA))
+    assert match_within(pays, receipts, 5).count() == 100_000
+    counts = {r.status: r["count"] for r in reconcile(pays, receipts).groupBy("status").count().collect()}
+    assert counts == {"matched": 100_000, "unmatched_pay": 1, "unmatched_receipt": 200_000}

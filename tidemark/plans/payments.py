@@ -49,24 +49,32 @@ def _shuffled(df: DataFrame) -> DataFrame:
 
 
 def _beside(pays: DataFrame, receipts: DataFrame, seconds: int) -> DataFrame:
-    """Every pay and receipt with the rows of the other side at most ``seconds`` away.
-
-    Both sides are shuffled once, together, by transaction id and stretch of time, and
-    put in time order. A row close to the end of a stretch is also shown to the next
-    one, so an id with many rows is spread over tasks. Columns: ``tx_id, side`` (0: pay),
-    ``t, order_id, pay_channel``, ``near`` (a pay's receipts) and ``pays`` (a receipt's
-    number of pays).
+    """Every pay with its receipts at most ``seconds`` away, and every receipt without a pay.
+
+    Both sides are shuffled once, together, by transaction id and stretch of time. A row
+    close to the end of a stretch is also shown to the next one, so an id with many rows
+    is spread over tasks. The rows of one id and second are put together before they are
+    compared with the seconds around, so that an id with very many rows costs memory in
+    proportion to them. Columns: ``tx_id, side`` (0: pay), ``t, order_id, pay_channel`` and
+    ``near`` (a pay's receipts, null for a receipt).
     """
     rows = pays.select("tx_id", F.lit(0).alias("side"), F.col("pay_s").alias("t"), "order_id", F.lit(None).cast("string").alias("pay_channel"))
     rows = rows.unionByName(receipts.select("tx_id", F.lit(1).alias("side"), F.col("receipt_s").alias("t"), F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
     stretch = lambda shift: F.floor((F.col("t") + shift) / max(STRETCH, seconds))
     rows = rows.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(0), stretch(-seconds), stretch(seconds)))))
+    row = F.struct("side", "order_id", "pay_channel")
+    each = rows.repartition("tx_id", "stretch").groupBy("tx_id", "stretch", "t").agg(
+        F.collect_list(F.when(F.col("side") == 0, row)).alias("pays"), F.collect_list(F.when(F.col("side") == 1, row)).alias("receipts")
+    )
     around = Window.partitionBy("tx_id", "stretch").orderBy("t").rangeBetween(-seconds, seconds)
-    return rows.select(
-        "*",
-        F.collect_list(F.when(F.col("side") == 1, F.struct("pay_channel", F.col("t").alias("receipt_s")))).over(around).alias("near"),
-        F.count(F.when(F.col("side") == 0, 1)).over(around).alias("pays"),
-    ).where(F.col("stretch") == stretch(0))
+    paid, own = F.max(F.size("pays")).over(around) > 0, F.size("pays") > 0
+    found = F.collect_list(F.when(F.size("receipts") > 0, F.struct("t", "receipts"))).over(around)
+    compared = each.select("*", paid.alias("paid"), found.alias("found")).where(F.col("stretch") == stretch(0))
+    near = F.flatten(F.transform("found", lambda s: F.transform(s["receipts"], lambda r: F.named_struct(F.lit("pay_channel"), r["pay_channel"], F.lit("receipt_s"), s["t"]))))
+    kept = F.when(F.col("paid"), F.col("pays")).otherwise(F.col("receipts"))
+    # The lists are made before the rows are parted again, or each row would carry those it was compared with.
+    parted = compared.select("tx_id", "t", F.when(own, near).alias("near"), kept.alias("rows")).select("tx_id", "t", "near", F.explode("rows").alias("row"))
+    return parted.select("tx_id", "row.side", "t", "row.order_id", "row.pay_channel", "near")
 
 
 def reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLERANCE) -> DataFrame:
@@ -76,9 +84,8 @@ def reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int | None = TOLE
     """
     if tolerance is None:
         return _reconcile_ids(pays, receipts)
-    rows = _beside(pays, receipts, tolerance).where((F.col("side") == 0) | (F.col("pays") == 0))
-    found = F.when(F.col("side") == 0, F.col("near"))
-    rows = rows.select("tx_id", "side", "t", "order_id", "pay_channel", F.explode_outer(found).alias("receipt"))
+    rows = _beside(pays, receipts, tolerance)
+    rows = rows.select("tx_id", "side", "t", "order_id", "pay_channel", F.explode_outer("near").alias("receipt"))
     pay = F.col("side") == 0
     return rows.select(
         "tx_id",
@@ -115,7 +122,7 @@ def unmatched_pays(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERA
 
 
 def unmatched_receipts_of(pays: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    left = _beside(pays, receipts, tolerance).where((F.col("side") == 1) & (F.col("pays") == 0))
+    left = _beside(pays, receipts, tolerance).where(F.col("side") == 1)
     return left.select("tx_id", "pay_channel", F.timestamp_seconds("t").alias("receipt_ts"))
 
 

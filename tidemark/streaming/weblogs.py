@@ -22,7 +22,8 @@ LOG_SCHEMA = "log_file string, line string"
 # End-of-input line: a valid request far in the future.
 END_LINE = ("_end", "0.0.0.0 - - 01/01/9999:00:00:00 +0000 GET /_end")
 SIZE, SLIDE = "10 minutes", "5 seconds"
-LATENESS = "61 seconds"  # 1 s of disorder plus 60 s of allowed lateness
+DELAY, ALLOWED = "1 second", "60 seconds"  # usual disorder, and lateness allowed beyond it
+LATENESS = "61 seconds"  # both together
 
 
 def log_source(data_dir: str, max_files: int | None = None) -> Source:
@@ -35,23 +36,42 @@ def log_folder_source(folder: str, layout: str = "files", max_files: int | None
     return Source(folder, LOG_SCHEMA, None, max_files, END_LINE, text_layout=layout)
 
 
-def url_counts_stream(lines: DataFrame) -> DataFrame:
-    """Requests per URL and sliding window of a stream of log lines."""
-    return stream_sliding_counts(requests(lines), ["url"], SIZE, SLIDE, LATENESS, "view_count")
+def url_counts_stream(lines: DataFrame, delay: str = DELAY, lateness: str = ALLOWED) -> DataFrame:
+    """Requests per URL and sliding window of a stream of log lines.
 
-
-def stream_hot_urls(spark: SparkSession, data_dir: str, max_files: int | None = None, source: Source | None = None) -> DataFrame:
+    A window is final once the newest request lies ``delay`` and ``lateness`` past it.
+    """
+    wait = f"{(to_micros(delay) + to_micros(lateness)) // 1000} milliseconds"
+    return stream_sliding_counts(requests(lines), ["url"], SIZE, SLIDE, wait, "view_count")
+
+
+def stream_hot_urls(
+    spark: SparkSession,
+    data_dir: str,
+    max_files: int | None = None,
+    source: Source | None = None,
+    base: str = "",
+    trigger: dict | None = None,
+    delay: str = DELAY,
+    lateness: str = ALLOWED,
+    ended: bool = True,
+) -> DataFrame:
     """Top 5 URLs per 10-minute window sliding by 5 seconds, each final ranking emitted once.
 
-    Reads the stored log table of ``data_dir``, or ``source`` (e.g. a log folder).
+    Reads the stored log table of ``data_dir``, or ``source`` (e.g. a log folder). ``base``
+    is the folder of the checkpoint and the ranking table. A run in the folder of one that
+    was stopped reads only what is new and adds its windows to the same table; with
+    ``ended=False`` windows that are not final yet are left for it. ``trigger`` holds the
+    arguments of Spark's ``trigger``: by default the run ends with its input, with
+    ``{"processingTime": "10 seconds"}`` it goes on until the query is stopped.
     """
-    replay = Replay(spark, "stream-hot-urls", {"logs": source or log_source(data_dir, max_files)})
+    replay = Replay(spark, "stream-hot-urls", {"logs": source or log_source(data_dir, max_files)}, base=base)
 
     def start(s):
-        counts = url_counts_stream(s["logs"])
-        return per_batch(counts, replay.base, lambda b, _: {"out": rank_per_window(b, "url", "view_count", 5)}, replay.checkpoint)
+        counts = url_counts_stream(s["logs"], delay, lateness)
+        return per_batch(counts, replay.base, lambda b, _: {"out": rank_per_window(b, "url", "view_count", 5)}, replay.checkpoint, trigger=trigger)
 
-    replay.run_to_end(start)
+    replay.run_to_end(start, ended)
     return before_end(read_batches(spark, replay.path("out"), "window_end timestamp, rank int, url string, view_count bigint"))
 
 
