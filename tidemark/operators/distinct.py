@@ -10,11 +10,15 @@
   ``(window, bucket)`` and merges them with OR instead: memory per window is then
   bounded by the bitmap size (``2**bits`` bits) however many users there are.
 * Sketch: a mergeable HyperLogLog sketch per window, independent of partitioning.
+* Summary: the registers of such a sketch as rows of a table, so that windows can be
+  put together from stored hours without the events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.slots import DEFAULT_BITS, DEFAULT_MULTIPLIER, bitmap_slot
@@ -50,9 +54,47 @@ def slot_bitmap_count(
     return chunks.groupBy(*windows).agg(F.sum("_set").cast("bigint").alias(out_col))
 
 
-def sketch_distinct(df: DataFrame, value_col: str, out_col: str = "uv", windows=("window_start", "window_end"), error: float = 0.02) -> DataFrame:
+def sketch_distinct(df: DataFrame, value_col: str, out_col: str = "uv", windows=("window_start", "window_end"), error: float = 0.01) -> DataFrame:
     """Estimate of distinct values per window, within about ``error`` (relative standard deviation).
 
     The sketch keeps maxima only, so the estimate does not depend on how rows are partitioned.
     """
     return df.groupBy(*windows).agg(F.approx_count_distinct(value_col, error).cast("bigint").alias(out_col))
+
+
+#: Values are hashed to ``2 ** SUMMARY_BITS`` registers; the error is about 1.2 %.
+SUMMARY_BITS = 13
+
+
+def distinct_summary(df: DataFrame, value_col: str, windows: list[str], bits: int = SUMMARY_BITS) -> DataFrame:
+    """A mergeable summary of the distinct values per window: ``*windows, register, rank``.
+
+    A value's hash names a register and has a rank, the place of its first set bit; a
+    register keeps the highest one. There are at most ``2 ** bits`` rows for a window,
+    however many values it has. Summaries are merged by taking the highest rank again.
+    """
+    hashed = F.xxhash64(value_col)
+    rest = F.shiftrightunsigned(hashed, bits)
+    rank = F.when(rest == 0, 65 - bits).otherwise(65 - bits - F.length(F.bin(rest)))
+    ranked = df.where(F.col(value_col).isNotNull()).select(*windows, hashed.bitwiseAND((1 << bits) - 1).cast("int").alias("register"), rank.cast("int").alias("rank"))
+    return merge_summaries(ranked, windows)
+
+
+def merge_summaries(summaries: DataFrame, windows: list[str]) -> DataFrame:
+    """One summary per window from those of its parts."""
+    return summaries.groupBy(*windows, "register").agg(F.max("rank").alias("rank"))
+
+
+def estimate_distinct(summary: DataFrame, windows: list[str], out_col: str = "uv", bits: int = SUMMARY_BITS) -> DataFrame:
+    """The number of distinct values of each window's summary.
+
+    Ertl's estimator, which needs no correction for small or middling numbers. Ranks are
+    added as whole numbers, so the result doesn't depend on their order.
+    """
+    m = 1 << bits
+    used = summary.groupBy(*windows, "rank").agg(F.count(F.lit(1)).alias("n"))
+    by_rank = used.groupBy(*windows).agg(F.sum("n").alias("used"), F.map_from_entries(F.collect_list(F.struct("rank", "n"))).alias("ranks"))
+    weights = sum((F.coalesce(F.try_element_at("ranks", F.lit(r)), F.lit(0)) * 2.0**-r for r in range(1, 66 - bits)), F.lit(0.0))
+    empty: Column = 1 - F.col("used") / m
+    unused = sum((F.pow(empty, F.lit(2.0**k)) * 2.0 ** (k - 1) for k in range(1, bits + 8)), empty)
+    return by_rank.select(*windows, F.round(m * m / (2 * log(2)) / (m * unused + weights)).cast("bigint").alias(out_col))

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.durations import to_micros
 
+#: Window sizes in a stretch of time that is counted on its own.
+STRETCH_SIZES = 6
+
 
 def _floor_to(x: Column, step: int) -> Column:
     return x - F.pmod(x, F.lit(step))
@@ -50,19 +53,25 @@ def _by_segments(panes: DataFrame, keys: list[str], size_us: int, slide_us: int,
     are summed in start order; between two consecutive change points the count is
     constant, and one row is emitted per window start there. No row is produced
     and then re-aggregated, so the work is proportional to the output, and the
-    per-key shuffle carries two rows per pane however many windows overlap.
+    shuffle carries two rows per pane however many windows overlap.
+
+    Time is cut into stretches of ``STRETCH_SIZES`` window sizes, and the counts of a key
+    are built in each of them on its own: a pane whose windows reach into the next stretch
+    leaves the one at its end and enters the other at its start. So the history of a
+    frequent key is spread over as many tasks as there are stretches.
     """
     pane = F.col("_pane")
     enter = _ceil_to(pane + F.lit(pane_us - size_us), slide_us)
     leave = _floor_to(pane, slide_us) + F.lit(slide_us)
-    changes = panes.select(
-        *keys,
-        F.inline(F.array(
-            F.struct(enter.alias("_at"), F.col("_n").alias("_d")),
-            F.struct(leave.alias("_at"), (-F.col("_n")).alias("_d")),
-        )),
-    )
-    w = Window.partitionBy(*keys).orderBy("_at")
+    length = -(-STRETCH_SIZES * size_us // slide_us) * slide_us
+    spans = panes.select(*keys, "_n", enter.alias("_enter"), leave.alias("_leave"), _floor_to(enter, length).alias("_own"))
+    border = F.col("_own") + F.lit(length)
+    change = lambda stretch, at, n: F.struct(stretch.alias("_stretch"), at.alias("_at"), n.alias("_d"))
+    added, removed = F.col("_n"), -F.col("_n")
+    within = F.array(change(F.col("_own"), F.col("_enter"), added), change(F.col("_own"), F.least("_leave", border), removed))
+    beyond = F.array(change(border, border, added), change(border, F.col("_leave"), removed))
+    changes = spans.select(*keys, F.inline(F.when(F.col("_leave") > border, F.concat(within, beyond)).otherwise(within)))
+    w = Window.partitionBy(*keys, "_stretch").orderBy("_at")
     level = changes.select(
         *keys,
         "_at",

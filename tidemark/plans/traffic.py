@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.slots import bitmap_slot
-from tidemark.operators.distinct import distinct_per_window, sketch_distinct, slot_bitmap_count
+from tidemark.operators.distinct import distinct_per_window, distinct_summary, estimate_distinct, merge_summaries, sketch_distinct, slot_bitmap_count
 from tidemark.operators.ranking import rank_per_window
 from tidemark.operators.windows import sliding_window_counts, tumbling_window
-from tidemark.session import read_table
+from tidemark.session import read_table, run_dir, write_table
 from tidemark.sources.topic import invalid_messages, parse_behavior, valid_events
 
 TOPIC_TABLE = "behavior_topic"
@@ -111,6 +111,30 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketch_distinct(views, "user_id")
 
 
+def hourly_visitor_summaries(archive: DataFrame) -> DataFrame:
+    """A mergeable summary of the page-viewing users of each hour, to be stored."""
+    views = valid_events(archive, behavior=PAGE_VIEW, columns=("user_id", "ts"))
+    return distinct_summary(views.select("user_id", F.date_trunc("hour", "ts").alias("hour")), "user_id", ["hour"])
+
+
+def rolling_visitors_of(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """Estimated visitors of every ``hours`` hours, one window an hour, from hourly summaries alone."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    start = F.explode(F.sequence(F.col("hour") - (hours - 1) * hour, F.col("hour"), hour)).alias("window_start")
+    merged = merge_summaries(summaries.select(start, "register", "rank"), ["window_start"])
+    found = estimate_distinct(merged, ["window_start"])
+    return found.select("window_start", (F.col("window_start") + hours * hour).alias("window_end"), "uv")
+
+
+def rolling_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated page-viewing users of the last 24 hours, renewed every hour.
+
+    The hours are summarised and stored once; the daily figures read the summaries only.
+    """
+    stored = write_table(hourly_visitor_summaries(_archive(spark, data_dir)), run_dir(spark, "visitor-summaries"), "hours")
+    return rolling_visitors_of(stored)
+
+
 def bitmap_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bitmap slot of every distinct user id of a valid message: ``user_id, slot``."""
     users = valid_events(_archive(spark, data_dir), columns=("user_id",)).distinct()
