@@ -45,7 +45,9 @@ PAIRS = [
     (weblogs.hourly_web_traffic, weblogs_sql.HOURLY_WEB_TRAFFIC_SQL),
     (visits.behavior_funnel_hourly, visits_sql.BEHAVIOR_FUNNEL_HOURLY_SQL),
     (visits.user_sessions, visits_sql.USER_SESSIONS_SQL),
+    (visits.user_retention, visits_sql.USER_RETENTION_SQL),
     (marketing.channel_counts, marketing_sql.CHANNEL_COUNTS_SQL),
+    (marketing.channel_conversion, marketing_sql.CHANNEL_CONVERSION_SQL),
     (ads.cap_clicks, ads_sql.CAP_CLICKS_SQL),
     (ads.cap_clicks_calendar_day, ads_sql.CAP_CLICKS_CALENDAR_DAY_SQL),
     (ads.cap_clicks_no_reset, ads_sql.CAP_CLICKS_NO_RESET_SQL),

@@ -74,3 +74,20 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's visits, parted by over 30 minutes of silence, stored as a table and read from it."""
     sessions = sessions_of(read_table(spark, data_dir, TOPIC_TABLE))
     return write_table(sessions, run_dir(spark, "user-sessions"), "sessions")
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active on each later day.
+
+    Active is who sent any valid message. The day itself has ``days_after`` 0.
+    """
+    events = valid_events(read_table(spark, data_dir, "behavior_topic"), columns=("user_id", "ts"))
+    days = events.select("user_id", F.to_date("ts").alias("day")).distinct()
+    # Each user's days are few, so they are kept in one row instead of being shuffled again.
+    users = days.groupBy("user_id").agg(F.min("day").alias("cohort_day"), F.collect_list("day").alias("days"))
+    active = users.select("cohort_day", F.explode("days").alias("day")).groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after"))
+    counts = active.agg(F.count(F.lit(1)).alias("active_users"))
+    whole = F.max(F.when(F.col("days_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("cohort_users", whole).select(
+        "cohort_day", "days_after", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )

@@ -31,3 +31,24 @@ SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS session_start, make_ti
        bool_or(behavior = 'buy') AS bought
 FROM numbered GROUP BY user_id, n
 """
+
+USER_RETENTION_SQL = VALID_BEHAVIOR_MESSAGES_SQL + """
+, seen AS (
+    SELECT DISTINCT user_id, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day FROM valid
+), cohort AS (
+    SELECT user_id, min(day) AS cohort_day FROM seen GROUP BY user_id
+), sizes AS (
+    SELECT cohort_day, count(*) AS cohort_users FROM cohort GROUP BY cohort_day
+)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM seen JOIN cohort USING (user_id) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, day, cohort_users
+"""
+
+USER_PROFILES_SQL = VALID_BEHAVIOR_MESSAGES_SQL + """
+SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS first_seen, make_timestamp(max(epoch_s) * 1000000) AS last_seen,
+       count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'cart') AS carts,
+       count(*) FILTER (behavior = 'fav') AS favs, count(*) FILTER (behavior = 'buy') AS buys,
+       (max((epoch_s, item_id)) FILTER (behavior = 'pv'))[2] AS last_item
+FROM valid GROUP BY user_id
+"""

@@ -59,8 +59,6 @@ def parse_login_lines(lines: DataFrame, col: str = "value", on_error: str = "dro
     }
     shape = (F.size(p) == 4) if exact else (F.size(p) >= 4)
     valid = shape & cols["user_id"].isNotNull() & cols["ts_s"].isNotNull()
-    if not exact:
-        valid = valid & (cols["event_type"] != "")
     return _finish(lines, cols, F.coalesce(valid, F.lit(False)), on_error)
 
 
@@ -75,9 +73,7 @@ def parse_order_lines(lines: DataFrame, col: str = "value", on_error: str = "dro
     }
     shape = (F.size(p) == 4) if exact else (F.size(p) >= 4)
     valid = shape & cols["order_id"].isNotNull() & cols["ts_s"].isNotNull()
-    if not exact:
-        valid = valid & (cols["event_type"] != "")
-    else:
+    if exact:
         cols["event_type"] = empty_to_null(cols["event_type"])
     return _finish(lines, cols, F.coalesce(valid, F.lit(False)), on_error)
 

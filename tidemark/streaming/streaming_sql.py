@@ -17,6 +17,7 @@ from tidemark.plans.traffic_sql import (
     UNIQUE_VISITORS_BITMAP_SQL,
     UNIQUE_VISITORS_SQL,
 )
+from tidemark.plans.visits_sql import USER_PROFILES_SQL
 from tidemark.plans.weblogs_sql import HOT_URLS_SQL, URL_VIEW_COUNTS_SQL
 
 STREAM_HOT_ITEMS_SQL = HOT_ITEMS_SQL
@@ -35,6 +36,7 @@ STREAM_LOGIN_PAIRS_SQL = LOGIN_FAIL_PAIRS_SQL
 STREAM_ORDER_STATUS_SQL = ORDER_PAYMENT_STATUS_SQL
 STREAM_RECONCILE_SQL = RECONCILE_PAYMENTS_SQL
 STREAM_MATCH_PAYMENTS_SQL = MATCH_PAYMENTS_SQL
+STREAM_USER_PROFILES_SQL = USER_PROFILES_SQL
 
 # The loaded table: every valid message once, with its parsed fields.
 INGEST_BEHAVIOR_TOPIC_SQL = f"""
