@@ -7,7 +7,7 @@ import pytest
 
 from tidemark.session import local_session
 
-TABLES = ["behavior_topic", "access_log", "app_marketing", "ad_clicks", "login_events", "order_events", "pay_receipts"]
+TABLES = ["behavior_topic", "access_log", "app_marketing", "marketing_arrivals", "ad_clicks", "login_events", "order_events", "pay_receipts"]
 
 
 def data_root() -> str:
