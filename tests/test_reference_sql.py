@@ -4,16 +4,24 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck
 from tidemark.plans import (
+    accounts,
+    accounts_sql,
     ads,
     ads_sql,
+    arrivals,
+    arrivals_sql,
     logins,
     logins_sql,
     marketing,
     marketing_sql,
+    operations,
+    operations_sql,
     orders,
     orders_sql,
     payments,
     payments_sql,
+    recommendations,
+    recommendations_sql,
     reports,
     reports_sql,
     roundtrips,
@@ -72,6 +80,10 @@ PAIRS = [
     (roundtrips.topic_roundtrip, roundtrips_sql.TOPIC_ROUNDTRIP_SQL),
     (roundtrips.file_roundtrip, roundtrips_sql.FILE_ROUNDTRIP_SQL),
     (roundtrips.publish_behavior_topic, roundtrips_sql.PUBLISH_BEHAVIOR_TOPIC_SQL),
+    (arrivals.arrival_disorder_hourly, arrivals_sql.ARRIVAL_DISORDER_HOURLY_SQL),
+    (accounts.linked_accounts, accounts_sql.LINKED_ACCOUNTS_SQL),
+    (operations.operations_summary, operations_sql.OPERATIONS_SUMMARY_SQL),
+    (recommendations.bought_together, recommendations_sql.BOUGHT_TOGETHER_SQL),
 ]
 
 

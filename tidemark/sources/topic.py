@@ -99,7 +99,7 @@ def valid_events(archive: DataFrame, behavior: str | None = None, columns=("user
     only the message key and the needed columns; copies are identical rows, so
     filtering first is exact.
     """
-    parsed = parse_stage(archive.select(*MESSAGE_KEY, "value"))
+    parsed = parse_stage(archive.select(*MESSAGE_KEY, *(c for c in columns if c == "kafka_ts"), "value"))
     ok = F.col("error").isNull()
     keep = ok if behavior is None else ok & (F.col("behavior") == behavior)
     return distinct_messages(keep_rows(parsed, keep, [*MESSAGE_KEY, *columns])).drop(*MESSAGE_KEY)
