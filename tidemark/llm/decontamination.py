@@ -12,7 +12,8 @@ finds every such passage, whatever the item's length:
   distance. Where enough of them lie close together, the item may be in the document.
 * The edit distance of each pair found this way is computed exactly.
 
-The items travel to the tasks in blocks of bounded size; the documents are not shuffled.
+The documents are read once and not shuffled. The items travel to the tasks, which search
+for one block of them after the other.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.memory import then_release
 from tidemark.llm.text import free_name
 from tidemark.session import add_package, run_dir, write_table
 
 MAX_EDITS = 0.2
-#: Items sent to the tasks at once; more are searched for in further passes.
+#: Items that a task indexes at once.
 BLOCK_ITEMS = 5_000
+#: Characters of items sent to the tasks at once, some 100,000 items. More need another pass over the documents.
+SENT_CHARS = 32_000_000
 CHUNK_BYTES = 1 << 21
 #: Shared runs that are held at once; where there are more, the items are taken in parts.
 MAX_SHARED = 1 << 22
@@ -42,6 +46,8 @@ _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _ODD, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _POWERS: list[np.ndarray] = []
 
+FOUND = "doc_id long, item_id long, item_words int, edits int, similarity double, start long, end long"
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -179,22 +185,30 @@ class Benchmark:
         return rows
 
 
-def _matches(docs: DataFrame, benchmark: Benchmark, item_type: pa.DataType, schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, part, held, first = batch.column(0).to_pylist(), [], 0, 0
-            for i, text in enumerate(batch.column(1)):
-                part.append(text.as_py() or b"")
-                held += len(part[-1])
-                if held >= CHUNK_BYTES or i == len(ids) - 1:
-                    rows = [(ids[first + t], item, n, edits, 1 - edits / n, a, b) for t, item, edits, n, a, b in benchmark.search(part)]
-                    columns = list(zip(*rows)) or [[]] * 7
-                    types = [pa.int64(), item_type, pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.int64()]
-                    names = ["doc_id", "item_id", "item_words", "edits", "similarity", "start", "end"]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-                    part, held, first = [], 0, i + 1
-
-    return docs.select(F.col("doc_id").cast("long"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text")).mapInArrow(run, schema)
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts of about ``CHUNK_BYTES`` at a time, with the number of the first."""
+    part, held, first = [], 0, 0
+    for i, text in enumerate(texts):
+        part.append(text.as_py() or b"")
+        held += len(part[-1])
+        if held >= CHUNK_BYTES or i == len(texts) - 1:
+            yield first, part
+            part, held, first = [], 0, i + 1
+
+
+def _search(batches: Iterator[pa.RecordBatch], blocks: list[list[tuple[int, str]]]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``FOUND`` for the items of all ``blocks``; only one block is indexed at a time."""
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.int64()]
+    names = ["doc_id", "item_id", "item_words", "edits", "similarity", "start", "end"]
+    only = [Benchmark(blocks[0])] if len(blocks) == 1 else None
+    for batch in batches:
+        ids = batch.column(0).to_pylist()
+        for benchmark in only or map(Benchmark, blocks):
+            for first, part in _chunks(batch.column(1)):
+                rows = [(ids[first + t], item, n, edits, 1 - edits / n, a, b) for t, item, edits, n, a, b in benchmark.search(part)]
+                columns = list(zip(*rows)) or [[]] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+    _POWERS.clear()
 
 
 def find_items(docs: DataFrame, items: DataFrame, block: int = BLOCK_ITEMS) -> DataFrame:
@@ -207,13 +221,14 @@ def find_items(docs: DataFrame, items: DataFrame, block: int = BLOCK_ITEMS) -> D
     """
     add_package(docs.sparkSession)
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    blocks = max(1, -(-items.count() // block))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    schema = "doc_id long, item_id long, item_words int, edits int, similarity double, start long, end long"
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes = -(-chars // SENT_CHARS) or 1
+    texts = docs.select(F.col("doc_id").cast("long"), F.encode(F.col("text").cast("string"), "UTF-8").alias("text"))
     found = None
-    for k in range(blocks):
-        own = Benchmark([tuple(r) for r in items.where(part == k).collect()])
-        rows = _matches(docs, own, pa.int64(), schema)
+    for k in range(passes):
+        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
+        blocks = [own[at : at + block] for at in range(0, len(own), block)]
+        rows = texts.mapInArrow(lambda batches, blocks=blocks: then_release(_search(batches, blocks)), FOUND)
         found = rows if found is None else found.unionByName(rows)
     return found
 

@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
+from tidemark.llm.memory import then_release
 from tidemark.llm.text import free_name
+from tidemark.operators.components import connected_components
 from tidemark.session import add_package, run_dir, write_table
 
 SHINGLE_WORDS = 3
@@ -68,7 +69,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, **more: Co
     add_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(c.alias(name) for name, c in more.items()))
     schema = ", ".join(f"{name} long" for name in ("doc_id", "print", *more))
-    return rows.mapInArrow(lambda batches: _fingerprints(batches, shingle_words), schema)
+    return rows.mapInArrow(lambda batches: then_release(_fingerprints(batches, shingle_words)), schema)
 
 
 def _keys(bit: int) -> Column:

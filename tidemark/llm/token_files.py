@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.memory import then_release
 from tidemark.llm.text import text_of
 from tidemark.llm.tokenizers import encoder, read_tokenizer, word_ends
 from tidemark.session import add_package
@@ -223,7 +224,6 @@ def _blocks(batches: Iterator[pa.RecordBatch], kind: str, data: bytes, end_id: i
                 block, before, held, docs, lengths, parts = block + 1, before + held, 0, [], [], []
     if docs:
         yield row()
-    pa.default_memory_pool().release_unused()  # the worker lives on beside other tasks
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> None:
@@ -236,7 +236,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     add_package(docs.sparkSession)
     kind, data = read_tokenizer(tokenizer)
     ordered = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).cast("binary").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(lambda batches: _blocks(batches, kind, data, end_id, block_ids), BLOCKS).write.parquet(path)
+    ordered.mapInArrow(lambda batches: then_release(_blocks(batches, kind, data, end_id, block_ids)), BLOCKS).write.parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +261,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.schema(BLOCKS).parquet(path)
     earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)  # one row per written partition
     parts = blocks.groupBy(F.col("part").alias("of")).agg(F.sum("n_ids").alias("n")).select("of", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    docs = blocks.mapInArrow(_documents, "part int, doc_id long, at long, ids binary")
+    docs = blocks.mapInArrow(lambda batches: then_release(_documents(batches)), "part int, doc_id long, at long, ids binary")
     # One number per written partition: even a million of them are a few megabytes.
     return docs.join(F.broadcast(parts), F.col("part") == F.col("of")).select("doc_id", (F.col("base") + F.col("at")).alias("start"), "ids")
 
