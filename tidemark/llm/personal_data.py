@@ -75,7 +75,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     if not _CUE.search(text):
         return []
     found = [(a, 0, b) for a, b in emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
     found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(found)
@@ -284,9 +284,12 @@ def best_spans(text: str, weights: np.ndarray) -> Iterator[tuple[int, int, int]]
             j -= 1
 
 
-def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The base spans of a text, and the model's that touch none of them."""
-    base = base_spans(text)
+def find_spans(text: str, weights: np.ndarray, base: list[tuple[int, int, int]] | None = None) -> list[tuple[int, int, int]]:
+    """The base spans of a text, and the model's that touch none of them.
+
+    ``base`` are its :func:`base_spans`, if they are known already.
+    """
+    base = base_spans(text) if base is None else base
     found, starts = list(base), [a for a, _, _ in base]
     reach = list(accumulate((b for _, _, b in base), max))  # how far the base spans up to each one go
     for low, high in regions(text):
@@ -316,13 +319,20 @@ def fit(docs: DataFrame, most: int = MAX_REGIONS, documents: int = MAX_DOCUMENTS
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id, spans`` for every row of ``docs``; a null text has none."""
+    """``doc_id, spans, base`` for every row of ``docs``: all spans, and those of the strict patterns alone.
+
+    A null text has none.
+    """
     add_package(docs.sparkSession)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
         for batch in batches:
-            spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(t or "", weights)] for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc_id", "spans"])
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            base = [base_spans(t) for t in texts]
+            spans = [find_spans(t, weights, b) for t, b in zip(texts, base)]
+            columns = [pa.array(list(map(named, found)), kind) for found in (spans, base)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "spans", "base"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, f"doc_id long, spans {SPANS}")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, f"doc_id long, spans {SPANS}, base {SPANS}")
