@@ -63,6 +63,13 @@ def test_linked_fingerprints_equal_all_pairs(spark):
         simhash.linked_prints(got, 4)
 
 
+def test_growing_tables_are_not_broadcast(spark, tmp_path):
+    spark.range(100).select("id", F.xxhash64("id").alias("print")).write.parquet(f"{tmp_path}/prints")
+    stored = spark.read.parquet(f"{tmp_path}/prints")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(simhash.linked_prints(stored.select("print")))
+
+
 def test_groups_of_odd_rows(spark):
     rows = [(5, "a b c d", 1), (3, "A b  c d", 2), (3, "A b  c d", 2), (9, None, 3), (8, "", 4), (7, "something else here now", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id int")

@@ -98,7 +98,8 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     right = prints.select(_keys(1).alias("key"), F.col("print").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     plain = F.shiftright("key", 32).bitwiseAND(F.lit(63)) == 32
-    return left.join(right, "key").where(near & (~plain | (F.col("a") < F.col("b")))).select("a", "b")
+    # Keys are made inside the query, so a small stored table can turn into one that no broadcast bears.
+    return left.join(right.hint("merge"), "key").where(near & (~plain | (F.col("a") < F.col("b")))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -130,7 +131,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows"))
     distinct = write_table(rows.groupBy("print").agg(least.alias("first")), folder, "distinct")
     groups = connected_components(linked_prints(distinct.select("print")), folder)
-    named = distinct.join(groups, F.col("print") == F.col("node"), "left")
+    named = distinct.join(groups.hint("merge"), F.col("print") == F.col("node"), "left")
     firsts = named.groupBy(F.coalesce("component", "print")).agg(F.min("first").alias("first"))
     at, key = free_name(docs, "kept_id"), free_name(docs, "kept_hash")
     kept = write_table(firsts.select(F.col("first.doc_id").alias(at), F.col("first.text_hash").alias(key), F.col("first.rows").alias("rows")), folder, "kept")

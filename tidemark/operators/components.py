@@ -9,12 +9,15 @@ from tidemark.session import write_table
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over edges ``a < b``."""
+    """One large-star and one small-star step over edges ``a < b``.
+
+    Both sides of the joins grow with the graph, so neither is broadcast.
+    """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    large = edges.join(least, "a").select(F.col("low").alias("a"), "b").where("a < b").distinct()
+    large = edges.join(least.hint("merge"), "a").select(F.col("low").alias("a"), "b").where("a < b").distinct()
     least = large.groupBy("b").agg(F.min("a").alias("low"))
-    joined = large.join(least, "b")
+    joined = large.join(least.hint("merge"), "b")
     return joined.select(F.explode(F.array(
         F.struct(F.col("low").alias("a"), F.col("a").alias("b")),
         F.struct(F.col("low").alias("a"), F.col("b").alias("b")),
