@@ -68,6 +68,7 @@ def test_growing_tables_are_not_broadcast(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/prints")
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan(simhash.linked_prints(stored.select("print")))
+    assert "Broadcast" not in plan(simhash.near_duplicates(stored.select(F.col("id").alias("doc_id"), F.col("print").cast("string").alias("text"))))
 
 
 def test_groups_of_odd_rows(spark):

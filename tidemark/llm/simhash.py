@@ -107,16 +107,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
     included. Texts without words share the fingerprint 0 and are linked like others.
+    All tables here grow with the corpus, so none is broadcast, however small it is today.
     """
     folder = run_dir(docs.sparkSession, "simhash")
     rows = write_table(fingerprints(docs, shingle_words), folder, "prints")
     distinct = write_table(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), folder, "distinct")
     pairs = linked_prints(distinct.select("print"), max_bits)
-    first = lambda side: distinct.select(F.col("print").alias(side), F.col("first_id").alias(f"{side}_id"))
+    first = lambda side: distinct.select(F.col("print").alias(side), F.col("first_id").alias(f"{side}_id")).hint("merge")
     edges = pairs.join(first("a"), "a").join(first("b"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     groups = connected_components(edges, folder)
-    named = distinct.join(groups, F.col("first_id") == F.col("node"), "left").select("print", F.coalesce("component", "first_id").alias("component_id"))
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    named = distinct.join(groups.hint("merge"), F.col("first_id") == F.col("node"), "left").select("print", F.coalesce("component", "first_id").alias("component_id"))
+    return rows.join(named.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
