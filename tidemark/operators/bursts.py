@@ -53,11 +53,11 @@ def _next_index(marks: np.ndarray, start: np.ndarray, group: np.ndarray) -> np.n
 
 
 def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.ndarray, within: int, min_fails: int, final: bool, close_before: float | None = None):
-    """Bursts of one sorted batch, and the index from which rows must be carried (or None).
+    """Bursts of one sorted batch, and the indexes at which bursts start that stay open.
 
-    The last key's last burst stays open (its rows are carried) unless ``final``,
-    or unless its deadline lies before ``close_before``, when no later row can
-    still join it.
+    The last key's last burst stays open (its rows must be carried) unless ``final``. With
+    ``close_before``, every key's last burst stays open unless its deadline lies before
+    that time, when no later row can still join it.
     """
     n = len(t)
     new = np.zeros(n, dtype=bool)
@@ -75,7 +75,7 @@ def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.
     last_group = g[-1]
 
     out_user, out_first, out_last, out_count = [], [], [], []
-    carry_from = None
+    open_from = [np.zeros(0, dtype=np.int64)]
     cur = _next_index(is_fail, np.flatnonzero(new), g)
     cur = cur[cur >= 0]
     while cur.size:
@@ -86,9 +86,10 @@ def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.
         if nxt_ok.any():
             succ[nxt_ok] = _next_index(is_success, cur[nxt_ok] + 1, g)
         cancelled = (succ >= 0) & (succ < end)
-        open_at_end = (~cancelled) & (end == n) & (g[cur] == last_group) & (not final)
-        if close_before is not None:
-            open_at_end &= (t[cur] + within) >= close_before
+        if close_before is None:
+            open_at_end = ~cancelled & (end == n) & (g[cur] == last_group) & (not final)
+        else:
+            open_at_end = ~cancelled & (end == group_end[cur]) & (t[cur] + within >= close_before)
         closed = ~cancelled & ~open_at_end
         count = csum[end] - csum[cur]
         emit = closed & (count >= min_fails)
@@ -98,8 +99,7 @@ def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.
             out_first.append(t[e])
             out_last.append(t[end[emit] - 1])
             out_count.append(count[emit])
-        if open_at_end.any():
-            carry_from = int(cur[open_at_end][0])
+        open_from.append(cur[open_at_end])
         resume = np.where(cancelled, succ + 1, end)
         go = ~open_at_end & (resume < group_end[cur])
         nxt = np.full(cur.size, -1, dtype=np.int64)
@@ -111,7 +111,7 @@ def scan_bursts(user: np.ndarray, t: np.ndarray, is_fail: np.ndarray, fails: np.
     else:
         empty = np.zeros(0, dtype=np.int64)
         res = (empty, empty, empty, empty)
-    return res, carry_from
+    return res, np.concatenate(open_from)
 
 
 def fail_bursts(events: DataFrame, within: int = 2, min_fails: int = 2) -> DataFrame:
@@ -122,7 +122,7 @@ def fail_bursts(events: DataFrame, within: int = 2, min_fails: int = 2) -> DataF
     """
 
     def run(pdf: pd.DataFrame, final: bool):
-        (u, f, last, c), carry_from = scan_bursts(
+        (u, f, last, c), open_from = scan_bursts(
             pdf["user_id"].to_numpy(dtype=np.int64),
             pdf["ts_s"].to_numpy(dtype=np.int64),
             pdf["is_fail"].to_numpy(dtype=bool),
@@ -132,7 +132,7 @@ def fail_bursts(events: DataFrame, within: int = 2, min_fails: int = 2) -> DataF
             final,
         )
         out = pd.DataFrame({"user_id": u, "first_s": f, "last_s": last, "fail_count": c})
-        rest = pdf.iloc[carry_from:] if carry_from is not None else None
+        rest = pdf.iloc[open_from[0]:] if len(open_from) else None
         return out, rest
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.logins import PAIR_MESSAGE, _burst_rows
 from tidemark.streaming.replay import END_PANDAS_S, Replay, table_source, with_delay
 from tidemark.streaming.sinks import per_batch, read_batches
-from tidemark.streaming.stateful import LoginBursts, LoginPairs, use_rocksdb
+from tidemark.streaming.stateful import LoginBursts, LoginPairs, key_group, use_rocksdb
 
 LOGIN_SCHEMA = "user_id bigint, ip string, event_type string, ts_s bigint"
 # End-of-input event, far in the future: no alert can come from its type.
@@ -33,7 +33,7 @@ PAIR_SCHEMA = "user_id bigint, first_s bigint, last_s bigint"
 def login_bursts_stream(logins: DataFrame, delay: str = DELAY) -> DataFrame:
     """Reported bursts of a login stream: ``user_id, first_s, last_s, fail_count``."""
     use_rocksdb(logins.sparkSession)
-    return _events(logins, delay).groupBy("user_id").transformWithStateInPandas(LoginBursts(), BURST_SCHEMA, "append", "EventTime")
+    return _events(logins, delay).withColumn("key_group", key_group("user_id")).groupBy("key_group").transformWithStateInPandas(LoginBursts(), BURST_SCHEMA, "append", "EventTime")
 
 
 def login_pairs_stream(logins: DataFrame, delay: str = DELAY) -> DataFrame:
