@@ -39,7 +39,7 @@ def login_bursts_stream(logins: DataFrame, delay: str = DELAY) -> DataFrame:
 def login_pairs_stream(logins: DataFrame, delay: str = DELAY) -> DataFrame:
     """Adjacent failure pairs of a login stream: ``user_id, first_s, last_s``."""
     use_rocksdb(logins.sparkSession)
-    return _events(logins, delay).groupBy("user_id").transformWithStateInPandas(LoginPairs(), PAIR_SCHEMA, "append", "EventTime")
+    return _events(logins, delay).withColumn("key_group", key_group("user_id")).groupBy("key_group").transformWithStateInPandas(LoginPairs(), PAIR_SCHEMA, "append", "EventTime")
 
 
 def _run(spark, name, data_dir, max_files, build, finish) -> Replay:
