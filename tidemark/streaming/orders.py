@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.streaming.replay import END_PANDAS_S, Replay, table_source, with_delay
 from tidemark.streaming.sinks import per_batch, read_batches
-from tidemark.streaming.stateful import OrderStatus, use_rocksdb
+from tidemark.streaming.stateful import OrderStatus, key_group, use_rocksdb
 
 ORDER_SCHEMA = "order_id bigint, event_type string, tx_id string, ts_s bigint"
 # End-of-input event, far in the future: neither a create nor a pay.
@@ -22,7 +22,7 @@ def order_status_stream(orders: DataFrame, delay: str = DELAY) -> DataFrame:
     """Each create's result from a stream of order events: ``order_id, create_s, pay_s, status``."""
     use_rocksdb(orders.sparkSession)
     events = with_delay(orders.select("order_id", "event_type", "ts_s", F.timestamp_seconds("ts_s").alias("ts")), "ts", delay)
-    return events.groupBy("order_id").transformWithStateInPandas(
+    return events.withColumn("key_group", key_group("order_id")).groupBy("key_group").transformWithStateInPandas(
         OrderStatus(), "order_id bigint, create_s bigint, pay_s bigint, status string", "append", "EventTime"
     )
 
