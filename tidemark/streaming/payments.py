@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.payments import MATCH_WINDOW, TOLERANCE, pays_of, receipts_of
 from tidemark.streaming.replay import END_EPOCH_S, END_PANDAS_S, Replay, table_source, with_delay
 from tidemark.streaming.sinks import per_batch, read_batches
-from tidemark.streaming.stateful import OneToOne, use_rocksdb
+from tidemark.streaming.stateful import OneToOne, key_group, use_rocksdb
 
 ORDER_SCHEMA = "order_id bigint, event_type string, tx_id string, ts_s bigint"
 RECEIPT_SCHEMA = "tx_id string, pay_channel string, ts_s bigint"
@@ -71,7 +71,7 @@ def reconcile_one_to_one_stream(orders: DataFrame, receipts: DataFrame, toleranc
     pays = pays_of(orders).select("tx_id", F.lit(0).cast("long").alias("side"), F.col("order_id").cast("string").alias("detail"), F.col("pay_s").alias("ts_s"))
     paid = receipts_of(receipts).select("tx_id", F.lit(1).cast("long").alias("side"), F.col("pay_channel").alias("detail"), F.col("receipt_s").alias("ts_s"))
     timed = [with_delay(side.withColumn("ts", F.timestamp_seconds("ts_s")), "ts", delay) for side in (pays, paid)]
-    found = timed[0].union(timed[1]).groupBy("tx_id").transformWithStateInPandas(
+    found = timed[0].union(timed[1]).withColumn("key_group", key_group("tx_id")).groupBy("key_group").transformWithStateInPandas(
         OneToOne(tolerance), "tx_id string, order_id string, pay_s bigint, pay_channel string, receipt_s bigint", "append", "EventTime"
     )
     status = F.when(F.col("pay_s").isNull(), "unmatched_receipt").when(F.col("receipt_s").isNull(), "unmatched_pay").otherwise("matched")
