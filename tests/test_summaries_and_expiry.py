@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.operators.distinct import distinct_summary, estimate_distinct, merge_summaries, sketch_distinct
@@ -61,4 +62,5 @@ def test_finished_click_periods_are_forgotten(spark):
     query.trigger(availableNow=True).start().awaitTermination()
     spark.conf.set("spark.sql.shuffle.partitions", before)
     state = spark.read.format("statestore").option("stateVarName", "period").load(f"{folder}/checkpoint")
-    assert sorted(tuple(r.key) for r in state.select("key").collect()) == [(1, 1), (3, 1), (3, 2)]
+    periods = [p for r in state.select("value.rows").collect() for p in pa.ipc.open_stream(bytes(r.rows)).read_all().to_pylist()]
+    assert sorted((p["user_id"], p["ad_id"]) for p in periods) == [(1, 1), (3, 1), (3, 2)]
