@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.slots import bitmap_slot
-from tidemark.operators.durations import to_micros
 from tidemark.operators.ranking import rank_per_window
 from tidemark.sources.topic import ARCHIVE_SCHEMA, MESSAGE_KEY, keep_rows, parse_stage
+from tidemark.streaming.pane_windows import PaneWindows
 from tidemark.streaming.replay import END_EPOCH_S, END_TS, Replay, append_to_parquet, before_end, table_source, with_delay
 from tidemark.streaming.sinks import latest_by_key, per_batch, read_batches
+from tidemark.streaming.stateful import use_rocksdb
 
 # End-of-input message: a valid page view far in the future, on no real partition.
 END_MESSAGE = (-1, -1, None, f"0,0,0,pv,{END_EPOCH_S}")
@@ -42,36 +43,6 @@ def stream_valid_events(archive: DataFrame, behavior: str | None, columns, delay
     return with_delay(kept, "ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY).drop(*MESSAGE_KEY)
 
 
-def stream_sliding_counts(events: DataFrame, keys: list[str], size, slide, delay: str, count_col: str, ts_col: str = "ts") -> DataFrame:
-    """Counts per key and sliding window of a stream; final when the watermark passes the end.
-
-    Each row is copied once per window end it belongs to, stamped 1 µs before that
-    end, and counted in tumbling windows of ``slide`` over the stamp: the tumbling
-    window of a stamp is exactly ``[end - slide, end)``. A generator makes the
-    copies, which is far cheaper than one projection per window. The stamp runs up
-    to ``size`` ahead of the row's time, so its watermark allows ``size + slide``
-    more than the row's own ``delay``.
-    """
-    size_us, slide_us = to_micros(size), to_micros(slide)
-    t = F.unix_micros(ts_col)
-    base = t - F.pmod(t, F.lit(slide_us))
-    stamped = events.select(
-        *keys, F.explode(F.sequence(base + F.lit(slide_us), base + F.lit(size_us), F.lit(slide_us))).alias("_end")
-    ).select(*keys, F.timestamp_micros(F.col("_end") - 1).alias("_t"))
-    delay_ms = (to_micros(delay) + size_us + slide_us) // 1000
-    counted = (
-        stamped.withWatermark("_t", f"{delay_ms} milliseconds")
-        .groupBy(F.window("_t", f"{slide_us // 1000} milliseconds"), *keys)
-        .agg(F.count(F.lit(1)).alias(count_col))
-    )
-    return counted.select(
-        F.timestamp_micros(F.unix_micros(F.col("window.end")) - F.lit(size_us)).alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *keys,
-        F.col(count_col),
-    )
-
-
 def _replay(spark: SparkSession, name: str, data_dir: str, max_files) -> Replay:
     return Replay(spark, name, {"topic": topic_source(data_dir, max_files)})
 
@@ -161,22 +132,16 @@ def stream_running_uv(spark: SparkSession, data_dir: str, max_files: int | None
     return before_end(latest_by_key(table, ["window_start"]))
 
 
-def item_view_counts_stream(archive: DataFrame, size="1 hour", slide="5 minutes", delay: str = "1 second") -> DataFrame:
-    """Views per item and sliding window of a streaming archive, each window final once emitted."""
-    # The de-duplication already set the watermark on ts, so the windows are
-    # Spark's own sliding windows over ts (12 per view).
-    views = stream_valid_events(archive, "pv", ("item_id", "ts"), delay)
-    counts = views.groupBy(F.window("ts", size, slide), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "item_id", "view_count")
-
-
 def stream_hot_items(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Top 3 viewed items per sliding hour from the topic as a stream, each window emitted once."""
+    use_rocksdb(spark)  # the keys of messages seen within the delay needn't fit in memory
     replay = _replay(spark, "stream-hot-items", data_dir, max_files)
+    windows = PaneWindows(replay.base, ["item_id"], "1 hour", "5 minutes", "1 second", "view_count")
 
     def start(s):
-        counts = item_view_counts_stream(s["topic"])
-        return per_batch(counts, replay.base, lambda b, _: {"out": rank_per_window(b, "item_id", "view_count", 3)}, replay.checkpoint)
+        views = stream_valid_events(s["topic"], "pv", ("item_id", "ts"), "1 second")
+        rank = lambda batch, batch_id: {"out": rank_per_window(windows.final(batch, batch_id), "item_id", "view_count", 3)}
+        return per_batch(views, replay.base, rank, replay.checkpoint)
 
     replay.run_to_end(start)
     return before_end(read_batches(spark, replay.path("out"), "window_end timestamp, rank int, item_id bigint, view_count bigint"))
