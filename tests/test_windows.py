@@ -79,3 +79,12 @@ def test_bitmap_methods_agree(spark):
             h = (h * 61 + ord(ch)) % 8
         slots.add(h)
     assert a == len(slots)
+
+
+def test_windows_of_a_task_stay_few(spark):
+    """Small partitions are not merged: each row read becomes many, which are sorted together when ranked."""
+    df = spark.range(20_000).select((F.col("id") % 500).alias("k"), F.timestamp_seconds(F.col("id") * 30).alias("ts"))
+    counts = sliding_window_counts(df, "ts", ["k"], "1 hour", "5 minutes", "n")
+    tasks = counts.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) == 8
+    assert max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 4
