@@ -1,5 +1,7 @@
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tidemark.sources.access_log import classify_access_log, parse_access_log
 from tidemark.sources.delimited import parse_ad_click_lines, parse_login_lines, parse_order_lines, parse_receipt_lines
 from tidemark.sources.topic import parse_behavior, valid_events
@@ -95,3 +97,13 @@ def test_failing_parse_raises(spark):
 
     with pytest.raises(Exception):
         parse_ad_click_lines(_lines(spark, ["x,2,a,b,3"]), on_error="fail").collect()
+
+
+def test_messages_are_told_apart_in_as_many_tasks_as_the_session_allows(spark):
+    """Spark would merge these small partitions into one, which would then hold all messages."""
+    archive = spark.range(4000).select(
+        F.lit(0).alias("kafka_partition"), (F.col("id") % 2000).alias("kafka_offset"), F.lit("1,2,3,pv,1740960010").alias("value")
+    )
+    events = valid_events(archive)
+    assert events.count() == 2000
+    assert events.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))

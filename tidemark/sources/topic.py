@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fields import field, split_fields, strict_int, strict_long
 from tidemark.functions.timefmt import seconds_ts
+from tidemark.session import shuffle_partitions
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
@@ -80,8 +81,12 @@ def parse_messages(archive: DataFrame) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message: copies share partition and offset and are identical."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per message: copies share partition and offset and are identical.
+
+    Messages are dealt to as many tasks as the session has shuffle partitions, which Spark
+    does not merge: the table of messages that a task holds is many times what it reads.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
 
 
 def parse_behavior(archive: DataFrame) -> DataFrame:
